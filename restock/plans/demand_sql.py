@@ -127,3 +127,8 @@ SELECT m.category, month(d.date)::INTEGER AS month, avg(d.demand) AS mean_demand
        count(*)::BIGINT AS n_rows
 FROM daily d JOIN master m USING (product_id) GROUP BY ALL
 """
+
+WEEKLY_TOTALS_SQL = FEATURE_CTES + """
+SELECT product_id, date_trunc('week', date)::DATE AS week, sum(demand)::BIGINT AS demand
+FROM daily GROUP BY ALL
+"""

@@ -1,8 +1,10 @@
 """Independent DuckDB statements of what the planning and plan-report jobs return."""
 
+from restock.plans.accuracy_sql import ACCURACY_CTES
 from restock.plans.ingest_sql import CLEAN_CTES
 
-PLAN_CTES = CLEAN_CTES + """,
+# Plan-report CTEs; they follow ``CLEAN_CTES`` (or a statement that extends it).
+PLAN_PARTS = """,
 stock_costs AS (
     SELECT coalesce(sum(m.holding_cost * s.ending_stock), 0.0) AS holding,
            coalesce(sum(m.stockout_penalty * s.stockout), 0.0) AS stockout
@@ -44,6 +46,8 @@ requirements AS (
 )
 """
 
+PLAN_CTES = CLEAN_CTES + PLAN_PARTS
+
 COST_BREAKDOWN_SQL = PLAN_CTES + """
 SELECT u.component, u.eur FROM breakdown b,
 LATERAL (VALUES ('purchase', b.purchase), ('fixed', b.fixed), ('holding', b.holding),
@@ -185,3 +189,24 @@ SELECT r.period_t, sum(m.unit_volume * (m.initial_stock + r.requirement - r.cum_
 FROM requirements r JOIN master m USING (product_id), capacity c
 GROUP BY r.period_t
 """
+
+KPI_REPORT_SQL = ACCURACY_CTES + PLAN_PARTS + """,
+acc AS (
+    SELECT avg(mape) AS mean_mape, quantile_cont(mape, 0.5) AS median_mape,
+           count(*) FILTER (WHERE mape > 0.30) AS n_above, count(*) AS n_products FROM mape
+),
+so AS (
+    SELECT (SELECT coalesce(sum(stockout), 0.0) FROM planned_stock) AS u,
+           (SELECT coalesce(sum(demand_hat), 0.0) FROM weekly_forecast) AS d
+)
+SELECT u.metric, u.value::DOUBLE AS value
+FROM acc, breakdown b, so,
+LATERAL (VALUES
+    ('mean_mape', acc.mean_mape), ('median_mape', acc.median_mape),
+    ('n_products_above', acc.n_above::DOUBLE), ('n_products_scored', acc.n_products::DOUBLE),
+    ('purchase_eur', b.purchase), ('fixed_eur', b.fixed), ('holding_eur', b.holding),
+    ('stockout_eur', b.stockout), ('total_eur', b.purchase + b.fixed + b.holding + b.stockout),
+    ('service_level', (SELECT service_level FROM service WHERE product_id IS NULL)),
+    ('stockout_units', so.u), ('demand_units', so.d),
+    ('stockout_rate', CASE WHEN so.d = 0 THEN 0.0 ELSE so.u / so.d END)) AS u(metric, value)
+"""
