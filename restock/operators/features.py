@@ -76,9 +76,9 @@ def feature_histograms(features: DataFrame, master: DataFrame, max_bins: int = 4
     the last bin closed; a group with one distinct value gets one bin of
     width 1 centred on it.  Empty bins are included.
     """
-    ratios = normalized_features(features)
-    joined = (features.select("product_id", "date", *HIST_CALENDAR)
-              .join(ratios, ["product_id", "date"])
+    denom = F.col("rolling_mean_28") + F.lit(1e-6)
+    joined = (features.select("product_id", *HIST_CALENDAR,
+                              *[(F.col(c) / denom).alias(f"{c}_ratio") for c in LAG_ROLLING])
               .join(master.select("product_id", "category"), "product_id"))
     pairs = ([F.struct(F.lit(c).alias("feature"),
                        F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(ratio_clip)).alias("value"),

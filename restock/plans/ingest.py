@@ -24,7 +24,7 @@ def demand_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
     inp = Inputs(spark, base_dir)
     ws = Workspace(spark, out_dir, "demand-ingest")
     ws.write(c.set_aside_reports(inp.raw.demand_history, inp.raw.products), "demand_quarantine")
-    return ws.write(inp.daily, "daily_demand")
+    return ws.write(c.daily_demand(inp.raw.demand_history, inp.raw.products), "daily_demand")
 
 
 def demand_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

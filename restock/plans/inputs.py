@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import master as m
 from restock.sources import cleaning as c
+from restock.session import Workspace
 from restock.sources.tables import Tables
 
 
 class Inputs:
     """Raw tables of ``base_dir`` and the cleaned tables derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.out_dir = out_dir
         self.raw = Tables(spark, base_dir)
 
+    @cached_property
+    def workspace(self) -> Workspace:
+        """Run folder for the intermediate tables this job materializes."""
+        return Workspace(self.spark, self.out_dir, "inputs")
+
     @cached_property
     def offers(self) -> DataFrame:
         """Current offer per product and supplier."""
@@ -32,8 +39,15 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """Zero-filled daily demand per known product."""
-        return c.daily_demand(self.raw.demand_history, self.raw.products)
+        """Zero-filled daily demand per known product, written once per job.
+
+        Most jobs use the daily table several times (for the last day, for
+        spans and in joins); reading it back from Parquet means the raw
+        reports are scanned and aggregated once, and later date filters are
+        pushed into the scan.
+        """
+        return self.workspace.write(c.daily_demand(self.raw.demand_history, self.raw.products),
+                                    "daily_demand")
 
     @cached_property
     def avg_weekly(self) -> DataFrame:

@@ -4,17 +4,21 @@ Sales reports arrive in ``recorded_at`` order, in batches of any size, and a
 later report for the same product, location and day replaces the earlier one.
 Two queries share the source:
 
-* the *upsert* query keeps, in Spark's fault-tolerant state store, the latest
-  report per day and location for each (product, week), and emits the new
-  totals (per changed day, or for the week) with an increasing version each
-  time the key changes;
-* the *quarantine* query sets aside unknown ids and null demand.
-
-Both write with the exactly-once Parquet file sink and keep their own
-checkpoint, so stopping at any point and restarting loses no report and
-counts none twice.  No watermark is set: a late report still finds its key's
-state and corrects it.  The current table is the highest version per key,
-filled with zero days from each product's first day to the last day seen.
+* the *upsert* query is a streaming aggregation keyed by (product, day,
+  location) whose state, in Spark's fault-tolerant state store, is the
+  greatest (recorded_at, demand) seen so far.  In update mode each
+  micro-batch emits only the keys whose latest report changed, and
+  ``foreachBatch`` appends them, tagged with the batch id, to a change log;
+* the *quarantine* query sets aside unknown ids and null demand with the
+  exactly-once Parquet file sink.
+
+No watermark is set, so a report that arrives late still finds its key's
+state and corrects it.  Restarting from the checkpoints resumes after the
+last committed batch; a batch that is replayed appends the same rows again,
+which the compaction (greatest report per key) absorbs, so no report is lost
+or counted twice.  The daily and weekly tables are the compacted log, summed
+over locations and filled with zero days from each product's first day to
+the last day seen.
 """
 
 from __future__ import annotations
@@ -22,36 +26,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from restock.functions.columns import normalized_id, week_start
-from restock.sources.cleaning import known_products
+from restock.sources.cleaning import REPORT_KEY, known_products, zero_fill
 from restock.sources.tables import SCHEMAS
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("slot_day", T.ArrayType(T.IntegerType())),     # days since epoch
-    T.StructField("slot_location", T.ArrayType(T.LongType())),
-    T.StructField("slot_recorded", T.ArrayType(T.LongType())),   # microseconds since epoch
-    T.StructField("slot_demand", T.ArrayType(T.LongType())),
-])
-
-UPDATE_SCHEMA = T.StructType([
-    T.StructField("product_id", T.StringType()),
-    T.StructField("period", T.DateType()),          # the day, or the Monday of the week
-    T.StructField("version", T.LongType()),
-    T.StructField("demand", T.LongType()),
-    T.StructField("first_day", T.DateType()),
-    T.StructField("last_day", T.DateType()),
-])
-
-_EPOCH = np.datetime64("1970-01-01", "D")
-
 
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                   file_glob: str | None = None) -> DataFrame:
@@ -65,58 +46,6 @@ def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _upserter(grain: str):
-    """State function for one (product, week) key.
-
-    The state holds the latest (recorded_at, demand) per (day, location) of
-    the week; a new report replaces a slot when its (recorded_at, demand) is
-    greater, so order and repeats do not matter.  When anything changed, the
-    key's version goes up and it emits the new week total (``week`` grain) or
-    the new totals of the days that changed (``day`` grain).
-    """
-    def to_date(d: int):
-        return (_EPOCH + np.timedelta64(int(d), "D")).astype(object)
-
-    def upsert(key, batches, state):
-        if state.exists:
-            version, days, locs, recs, dems = state.get
-            slots = {(int(d), int(loc)): (int(r), int(v))
-                     for d, loc, r, v in zip(days, locs, recs, dems)}
-        else:
-            version, slots = 0, {}
-        touched: set[int] = set()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            day = ((pdf["date"].to_numpy(dtype="datetime64[D]") - _EPOCH)
-                   .astype("timedelta64[D]").astype(np.int64))
-            rec = pd.to_datetime(pdf["recorded_at"], utc=True).astype("int64").to_numpy() // 1000
-            for d, loc, r, v in zip(day, pdf["location_id"].to_numpy(), rec,
-                                    pdf["demand"].to_numpy()):
-                k, new = (int(d), int(loc)), (int(r), int(v))
-                if k not in slots or new > slots[k]:
-                    slots[k] = new
-                    touched.add(int(d))
-        if not touched:
-            return
-        version += 1
-        items = sorted(slots.items())
-        state.update((version, [k[0] for k, _ in items], [k[1] for k, _ in items],
-                      [v[0] for _, v in items], [v[1] for _, v in items]))
-        per_day: dict[int, int] = {}
-        for (d, _), (_, v) in items:
-            per_day[d] = per_day.get(d, 0) + v
-        if grain == "week":
-            rows = [(key[1], sum(per_day.values()), min(per_day), max(per_day))]
-        else:
-            rows = [(to_date(d), per_day[d], d, d) for d in sorted(touched)]
-        yield pd.DataFrame({
-            "product_id": [key[0]] * len(rows), "period": [r[0] for r in rows],
-            "version": [version] * len(rows), "demand": [int(r[1]) for r in rows],
-            "first_day": [to_date(r[2]) for r in rows], "last_day": [to_date(r[3]) for r in rows]})
-    return upsert
-
-
 def usable_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
     return (reports.withColumn("product_id", normalized_id("product_id"))
             .where(F.col("demand").isNotNull())
@@ -135,13 +64,13 @@ def rejected_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamPaths:
-    """Output and checkpoint folders of one incremental table."""
+    """Change log, quarantine and checkpoint folders of one incremental table."""
 
     root: str
 
     @property
-    def updates(self) -> str:
-        return os.path.join(self.root, "updates")
+    def changes(self) -> str:
+        return os.path.join(self.root, "changes")
 
     @property
     def quarantine(self) -> str:
@@ -152,70 +81,64 @@ class StreamPaths:
 
 
 def start_ingest(spark: SparkSession, source: str, products: DataFrame, paths: StreamPaths,
-                 grain: str = "day", max_files_per_trigger: int | None = None,
-                 available_now: bool = True, file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 file_glob: str | None = None):
     """Start the upsert and quarantine queries; returns both handles.
 
-    ``grain`` is ``day`` (key: product and date) or ``week`` (product and
-    Monday).  With ``available_now`` the queries process what is there, in
-    as many batches as the source limit asks, and stop; otherwise they run
-    until stopped, every few seconds.
+    With ``available_now`` the queries process what is there, in as many
+    batches as the source limit asks, and stop; otherwise they run every few
+    seconds until stopped.
     """
     reports = report_stream(spark, source, max_files_per_trigger, file_glob)
-    keyed = usable_reports(reports, products).withColumn("week", week_start("date"))
-    upserts = (keyed.groupBy("product_id", "week")
-               .applyInPandasWithState(_upserter(grain), UPDATE_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    latest = (usable_reports(reports, products)
+              .groupBy(*REPORT_KEY)
+              .agg(F.max(F.struct("recorded_at", "demand")).alias("r")))
+
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*REPORT_KEY, "r.recorded_at", "r.demand",
+                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("append").parquet(paths.changes))
 
-    def sink(df, path, name):
-        w = df.writeStream.format("parquet").option("path", path) \
-            .option("checkpointLocation", paths.checkpoint(name)).outputMode("append")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-        return w.start()
+    def trigger(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
 
-    return (sink(upserts, paths.updates, "upserts"),
-            sink(rejected_reports(reports, products), paths.quarantine, "quarantine"))
+    upserts = trigger(latest.writeStream.outputMode("update").foreachBatch(append_changes)
+                      .option("checkpointLocation", paths.checkpoint("upserts"))).start()
+    quarantine = trigger(rejected_reports(reports, products).writeStream.format("parquet")
+                         .option("path", paths.quarantine).outputMode("append")
+                         .option("checkpointLocation", paths.checkpoint("quarantine"))).start()
+    return upserts, quarantine
 
 
-def current_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Highest version per key of the upsert log (one row per product and period)."""
-    log = spark.read.schema(UPDATE_SCHEMA).parquet(paths.updates)
-    best = log.groupBy("product_id", "period").agg(
-        F.max(F.struct("version", "demand", "first_day", "last_day")).alias("x"))
-    return best.select("product_id", "period", "x.demand", "x.first_day", "x.last_day")
+def current_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The latest report per product, day and location from the change log."""
+    log = spark.read.parquet(paths.changes)
+    best = log.groupBy(*REPORT_KEY).agg(F.max(F.struct("recorded_at", "demand")).alias("r"))
+    return best.select(*REPORT_KEY, "r.recorded_at", "r.demand")
 
 
 def daily_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The daily demand table from a day-grain upsert log, zero-filled."""
-    totals = current_totals(spark, paths)
-    last = totals.agg(F.max("period")).scalar()
-    spans = totals.groupBy("product_id").agg(F.min("period").alias("first"))
-    spine = spans.select("product_id", F.explode(F.sequence("first", last)).alias("date"))
-    return (spine.join(totals.select("product_id", F.col("period").alias("date"), "demand"),
-                       ["product_id", "date"], "left")
-            .select("product_id", "date", F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand")))
+    """The daily demand table: Σ over locations, zero-filled."""
+    sums = (current_reports(spark, paths).groupBy("product_id", "date")
+            .agg(F.sum("demand").alias("demand")))
+    return zero_fill(sums)
 
 
 def weekly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The weekly demand table from a week-grain upsert log: every week from
-    the product's first week to the week of the last day seen, 0 without reports."""
-    totals = current_totals(spark, paths)
-    last_week = totals.agg(F.max("last_day")).select(week_start(F.col("max(last_day)"))).scalar()
-    spans = totals.groupBy("product_id").agg(F.min("period").alias("first"))
-    spine = spans.select("product_id", F.explode(F.sequence(
-        "first", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    return (spine.join(totals.select("product_id", F.col("period").alias("week"), "demand"),
-                       ["product_id", "week"], "left")
-            .select("product_id", "week", F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand")))
+    """Σ daily demand per product and Monday-to-Sunday week."""
+    return (daily_table(spark, paths)
+            .groupBy("product_id", week_start("date").alias("week"))
+            .agg(F.sum("demand").cast("bigint").alias("demand")))
 
 
 def run_ingest(spark: SparkSession, source: str, products: DataFrame, root: str,
                grain: str = "day", max_files_per_trigger: int | None = None,
                file_glob: str | None = None) -> DataFrame:
     """Process all reports available under ``source`` incrementally (resuming
-    from the checkpoints under ``root``) and return the current table."""
+    from the checkpoints under ``root``) and return the current daily or
+    weekly table."""
     paths = StreamPaths(root)
-    for q in start_ingest(spark, source, products, paths, grain, max_files_per_trigger,
+    for q in start_ingest(spark, source, products, paths, max_files_per_trigger,
                           file_glob=file_glob):
         q.awaitTermination()
     return daily_table(spark, paths) if grain == "day" else weekly_table(spark, paths)
