@@ -22,15 +22,14 @@ def test_formula_forecast_matches_recursive_sql(spark, data_root):
 def test_formula_forecast_brute_force(spark):
     """A hand-rolled loop over one made-up product gives the same days."""
     rng = np.random.default_rng(3)
-    demand = rng.poisson(20, 40).astype(float)
-    rows = [("P123", f"2025-01-01", 0)]
+    demand = rng.poisson(20, 40).astype(float)   # a made-up product's 40 days
     daily = spark.createDataFrame(
         [("P123", i, int(v)) for i, v in enumerate(demand)], "product_id string, i int, demand bigint"
     ).select("product_id", F.date_add(F.lit("2025-01-01").cast("date"), F.col("i")).alias("date"),
              "demand")
     got = fm.formula_recursive_forecast(fm.history_tails(daily)).orderBy("date").collect()
     h = list(demand)
-    assert len(got) == 28 and rows
+    assert len(got) == 28
     for k, r in enumerate(got):
         raw = (h[-7] + h[-14] + 2 * np.mean(h[-28:])) / 4
         s = np.std(h[-28:], ddof=1)
