@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import master as m
-from restock.plans.inputs import Inputs
+from restock.plans.inputs import Inputs, written_daily_demand
 from restock.session import Workspace
 from restock.sources import cleaning as c
 
@@ -19,12 +19,13 @@ from restock.sources import cleaning as c
 def demand_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw sales reports into one demand value per product and day.
 
-    Writes ``daily_demand`` and ``demand_quarantine`` (unknown ids, null demand).
+    Writes ``daily_demand``, the per-day sums it is filled from
+    (``daily_sums``) and ``demand_quarantine`` (unknown ids, null demand).
     """
     inp = Inputs(spark, base_dir)
     ws = Workspace(spark, out_dir, "demand-ingest")
     ws.write(c.set_aside_reports(inp.raw.demand_history, inp.raw.products), "demand_quarantine")
-    return ws.write(c.daily_demand(inp.raw.demand_history, inp.raw.products), "daily_demand")
+    return written_daily_demand(ws, inp.raw.demand_history, inp.raw.products)
 
 
 def demand_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

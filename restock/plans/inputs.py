@@ -13,6 +13,13 @@ from restock.session import Workspace
 from restock.sources.tables import Tables
 
 
+def written_daily_demand(ws: Workspace, reports: DataFrame, products: DataFrame) -> DataFrame:
+    """Write the reduced per-day sums, then the zero-filled daily table built
+    from them; returns the daily table read back."""
+    sums = ws.write(c.daily_sums(reports, products), "daily_sums")
+    return ws.write(c.zero_fill(sums), "daily_demand")
+
+
 class Inputs:
     """Raw tables of ``base_dir`` and the cleaned tables derived from them."""
 
@@ -44,10 +51,10 @@ class Inputs:
         Most jobs use the daily table several times (for the last day, for
         spans and in joins); reading it back from Parquet means the raw
         reports are scanned and aggregated once, and later date filters are
-        pushed into the scan.
+        pushed into the scan.  The per-day sums are written first, so that the
+        zero fill's last day is read from them instead of recomputed.
         """
-        return self.workspace.write(c.daily_demand(self.raw.demand_history, self.raw.products),
-                                    "daily_demand")
+        return written_daily_demand(self.workspace, self.raw.demand_history, self.raw.products)
 
     @cached_property
     def avg_weekly(self) -> DataFrame:

@@ -9,9 +9,10 @@
 
 Scale notes.  A single product may hold a large share of all reports, so no
 step groups by product alone before the reports are reduced to one row per
-product and day: the first two aggregations group by (product, day, location)
-and (product, day) with map-side partial aggregation, which spreads a hot
-product over its days and locations.  Small dimension tables are left to
+product and day: the reports are shuffled once, hash-partitioned by
+(product, day), which spreads a hot product over its days, and both
+reductions (latest report per location, then Σ over locations) run on that
+partitioning.  Small dimension tables are left to
 adaptive execution, which broadcasts them only when their measured size is
 under ``spark.sql.autoBroadcastJoinThreshold``.
 """
@@ -19,9 +20,11 @@ under ``spark.sql.autoBroadcastJoinThreshold``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from restock.functions.columns import CATEGORIES, normalized_category, normalized_id
 
@@ -49,6 +52,39 @@ def set_aside_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
             .drop("_known"))
 
 
+# (recorded_at, demand) packed into one decimal(38,0) that orders like the
+# pair: microseconds × 10^20 + demand + 2^63.  A bigint demand plus 2^63 lies
+# in [0, 2^64) < 10^20, and microseconds up to year 9999 keep the key below
+# 10^38.  A fixed-width key lets Spark combine reports in a hash aggregation
+# on the map side; a struct maximum is only supported by a sort aggregation,
+# which sorts every raw report before the shuffle.
+_KEY = T.DecimalType(38, 0)
+
+
+def _shift() -> Column:
+    return F.lit(Decimal(10 ** 20)).cast(_KEY)
+
+
+def _offset() -> Column:
+    return F.lit(Decimal(2 ** 63)).cast(_KEY)
+
+
+def report_order_key(recorded_at: str = "recorded_at", demand: str = "demand") -> Column:
+    """Sort key of a report: later ``recorded_at`` first, then larger demand."""
+    return (F.unix_micros(recorded_at).cast(_KEY) * _shift()
+            + F.col(demand).cast(_KEY) + _offset())
+
+
+def latest_by_key(grouped: GroupedData) -> DataFrame:
+    """Per group, the ``recorded_at`` and ``demand`` of the report with the
+    greatest ``report_order_key``, as a hash aggregation."""
+    agg = grouped.agg(F.max("recorded_at").alias("recorded_at"),
+                      F.max(report_order_key()).alias("_key"))
+    demand = (F.col("_key") - F.unix_micros("recorded_at").cast(_KEY) * _shift()
+              - _offset()).cast("bigint")
+    return agg.withColumn("demand", demand).drop("_key")
+
+
 def latest_reports(reports: DataFrame) -> DataFrame:
     """One report per product, day and location: the latest ``recorded_at``,
     and the largest demand among distinct reports that tie.
@@ -56,12 +92,17 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     Rows with null demand are dropped first.  Exact repeats collapse because
     they carry the same (recorded_at, demand) pair.  Ids are normalized but
     not checked against the product master here.
+
+    The reports are hash-partitioned by (product, day), which also clusters
+    them by (product, day, location): this reduction and the sum over
+    locations in ``daily_sums`` then share one shuffle of the raw reports.
+    Few reports are repeats or corrections, so combining on the map side
+    before a first shuffle would save little.
     """
-    norm = normalized_reports(reports).where(F.col("demand").isNotNull())
-    latest = (norm.groupBy(*REPORT_KEY)
-              .agg(F.max(F.struct("recorded_at", "demand")).alias("r")))
-    return latest.select(*REPORT_KEY, F.col("r.recorded_at").alias("recorded_at"),
-                         F.col("r.demand").alias("demand"))
+    norm = (normalized_reports(reports).where(F.col("demand").isNotNull())
+            .repartition("product_id", "date"))
+    return latest_by_key(norm.groupBy(*REPORT_KEY)).select(
+        *REPORT_KEY, "recorded_at", "demand")
 
 
 def daily_sums(reports: DataFrame, products: DataFrame) -> DataFrame:

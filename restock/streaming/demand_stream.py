@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.columns import normalized_id, week_start
-from restock.sources.cleaning import REPORT_KEY, known_products, zero_fill
+from restock.sources.cleaning import REPORT_KEY, known_products, latest_by_key, zero_fill
 from restock.sources.tables import SCHEMAS
 
 
@@ -90,12 +90,10 @@ def start_ingest(spark: SparkSession, source: str, products: DataFrame, paths: S
     seconds until stopped.
     """
     reports = report_stream(spark, source, max_files_per_trigger, file_glob)
-    latest = (usable_reports(reports, products)
-              .groupBy(*REPORT_KEY)
-              .agg(F.max(F.struct("recorded_at", "demand")).alias("r")))
+    latest = latest_by_key(usable_reports(reports, products).groupBy(*REPORT_KEY))
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*REPORT_KEY, "r.recorded_at", "r.demand",
+        (batch.select(*REPORT_KEY, "recorded_at", "demand",
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(paths.changes))
 
@@ -113,8 +111,7 @@ def start_ingest(spark: SparkSession, source: str, products: DataFrame, paths: S
 def current_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest report per product, day and location from the change log."""
     log = spark.read.parquet(paths.changes)
-    best = log.groupBy(*REPORT_KEY).agg(F.max(F.struct("recorded_at", "demand")).alias("r"))
-    return best.select(*REPORT_KEY, "r.recorded_at", "r.demand")
+    return latest_by_key(log.groupBy(*REPORT_KEY)).select(*REPORT_KEY, "recorded_at", "demand")
 
 
 def daily_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:

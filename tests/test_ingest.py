@@ -24,3 +24,39 @@ CASES = [
 def test_matches_oracle(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert compare(job(spark, base), duck(base), sql) is None
+
+
+def test_latest_report_key_against_brute_force(spark):
+    """The packed (recorded_at, demand) key picks the same report as sorting
+    the pairs: ties at one instant, extreme demands and times before 1970."""
+    import datetime as dt
+
+    from restock.sources import cleaning as c
+
+    t = dt.datetime
+    # Made-up reports for the test; each key (product, date, location) is a case.
+    rows = [
+        ("P1", dt.date(2025, 1, 1), 1, 5, t(2025, 1, 2, 8)),
+        ("P1", dt.date(2025, 1, 1), 1, 9, t(2025, 1, 2, 8)),        # tie: larger demand wins
+        ("P1", dt.date(2025, 1, 1), 1, 99, t(2025, 1, 2, 7)),       # older, larger: loses
+        ("P1", dt.date(2025, 1, 1), 2, -4, t(2025, 1, 3)),          # negative demand
+        ("P1", dt.date(2025, 1, 1), 2, -7, t(2025, 1, 3)),
+        ("P2", dt.date(1969, 12, 31), 1, 2**63 - 1, t(1969, 12, 31, 23)),  # before 1970
+        ("P2", dt.date(1969, 12, 31), 1, -2**63, t(1969, 12, 31, 23)),
+        ("P2", dt.date(1969, 12, 31), 1, 0, t(1969, 12, 30)),
+        (" p3 ", dt.date(2025, 6, 1), 7, 3, t(2025, 6, 2, 0, 0, 0, 1)),
+        ("P3", dt.date(2025, 6, 1), 7, 1, t(2025, 6, 2)),
+        ("P3", dt.date(2025, 6, 1), 7, None, t(2025, 6, 9)),        # null demand: dropped
+    ]
+    reports = spark.createDataFrame(
+        rows, "product_id string, date date, location_id bigint, demand bigint, "
+              "recorded_at timestamp")
+    got = sorted(tuple(r) for r in c.latest_reports(reports).collect())
+    best = {}
+    for pid, day, loc, demand, rec in rows:
+        if demand is None:
+            continue
+        key = (pid.strip().upper(), day, loc)
+        best[key] = max(best.get(key, (rec, demand)), (rec, demand))
+    want = sorted((k[0], k[1], k[2], v[0], v[1]) for k, v in best.items())
+    assert got == want
