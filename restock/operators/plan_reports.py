@@ -211,3 +211,51 @@ def plan_feasibility(orders: DataFrame, stock: DataFrame, forecast: DataFrame,
             .select("rule", F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
                     F.coalesce("n_violations", F.lit(0)).cast("bigint").alias("n_violations"),
                     "worst_slack"))
+
+
+PLAN_KEY = ["product_id", "period_t"]
+
+
+def plan_comparison(new_plan: DataFrame, orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """A newly solved plan against the plan under review, per product and period.
+
+    ``new_plan`` has one row per product and period (``supplier_id``, ``units``,
+    ``order_cost``, ``ending_stock``, ``stockout``); the plan under review is
+    its order lines (``orders``, possibly several suppliers per period) and its
+    stock plan (``stock``).  Every product and period of either plan gets a
+    row: units and order cost count 0 where a plan buys nothing, stock columns
+    stay null where a plan has no stock row for the period.  Differences are
+    new − review.
+
+    Both sides are reduced to one row per (product, period) before a full
+    outer join on that key, so the join's shuffle partitioning is the one the
+    review aggregation already produced.
+    """
+    new = new_plan.select(
+        *PLAN_KEY, F.col("supplier_id").alias("new_supplier_id"),
+        F.col("units").alias("new_units"), F.col("order_cost").alias("new_order_cost"),
+        F.col("ending_stock").alias("new_ending_stock"),
+        F.col("stockout").alias("new_stockout"))
+    review_orders = orders.groupBy(*PLAN_KEY).agg(
+        F.sum("units").alias("review_units"), F.sum("order_cost").alias("review_order_cost"),
+        F.count_distinct("supplier_id").alias("review_n_suppliers"))
+    review_stock = stock.select(*PLAN_KEY, F.col("ending_stock").alias("review_ending_stock"),
+                                F.col("stockout").alias("review_stockout"))
+    review = review_orders.join(review_stock, PLAN_KEY, "full")
+    both = new.join(review, PLAN_KEY, "full")
+    zero = F.lit(0.0)
+    units_new = F.coalesce("new_units", zero)
+    units_rev = F.coalesce("review_units", zero)
+    cost_new = F.coalesce("new_order_cost", zero)
+    cost_rev = F.coalesce("review_order_cost", zero)
+    return both.select(
+        *PLAN_KEY, "new_supplier_id",
+        F.coalesce("review_n_suppliers", F.lit(0)).cast("bigint").alias("review_n_suppliers"),
+        units_new.alias("new_units"), units_rev.alias("review_units"),
+        (units_new - units_rev).alias("units_diff"),
+        cost_new.alias("new_order_cost"), cost_rev.alias("review_order_cost"),
+        (cost_new - cost_rev).alias("order_cost_diff"),
+        "new_ending_stock", "review_ending_stock",
+        (F.col("new_ending_stock") - F.col("review_ending_stock")).alias("ending_stock_diff"),
+        "new_stockout", "review_stockout",
+        (F.col("new_stockout") - F.col("review_stockout")).alias("stockout_diff"))

@@ -184,3 +184,17 @@ def plan_view(spark: SparkSession, result, plan: DataFrame | None) -> DataFrame:
                                * F.col("units"), 2)).otherwise(0.0).alias("order_cost"),
         "ending_stock", F.round("shortfall", 4).alias("stockout"),
         F.lit(result.status).alias("status"))
+
+
+def plan_vs_review(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   max_iter: int = 30) -> DataFrame:
+    """Solve the capacitated plan for the saved forecast and compare it with
+    the plan under review, per product and period: units, order cost, ending
+    stock and shortfall of both plans and their differences.  Writes the new
+    plan and the comparison."""
+    pi = PlanInputs(spark, base_dir)
+    ws = Workspace(spark, out_dir, "plan-vs-review")
+    result, plan = solve_plan(spark, pi, pi.forecast, ws, max_iter)
+    new_plan = ws.write(plan_view(spark, result, plan).where(F.col("product_id").isNotNull()),
+                        "new_plan")
+    return ws.write(r.plan_comparison(new_plan, pi.orders, pi.stock), "plan_vs_review")

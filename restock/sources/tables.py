@@ -82,8 +82,13 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a headed CSV with doubled-quote escaping; refuses to overwrite."""
+    """Write a headed CSV with doubled-quote escaping; refuses to overwrite.
+
+    Blanks at either end of a value are kept (Spark's CSV writer trims them
+    by default), so a read-back returns the values as they were.
+    """
     (df.write.mode("errorifexists")
      .option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
      .csv(path))

@@ -52,3 +52,66 @@ def test_capacitated_plan_is_feasible_and_bounded(spark, data_root, tmp_path):
     n_products = pi.forecast.join(pi.master, "product_id", "left_semi") \
         .select("product_id").distinct().count()
     assert plan.select("product_id").distinct().count() == n_products
+
+
+def test_plan_comparison_against_brute_force(spark):
+    """Small plans built here, with a product only in one plan, a period with
+    two review suppliers, and a review period without a stock row."""
+    from restock.operators.plan_reports import plan_comparison
+
+    new = spark.createDataFrame(
+        [("A", 1, "S1", 10.0, 100.0, 5.0, 0.0), ("A", 2, None, 0.0, 0.0, 1.0, 0.0),
+         ("B", 1, "S2", 4.0, 40.0, 0.0, 2.5)],
+        "product_id string, period_t int, supplier_id string, units double, "
+        "order_cost double, ending_stock double, stockout double")
+    orders = spark.createDataFrame(
+        [("A", "S1", 1, 6.0, 9.0, 1.0, 60.0), ("A", "S3", 1, 2.0, 9.5, 1.0, 21.0),
+         ("C", "S1", 3, 7.0, 3.0, 0.5, 24.5)],
+        "product_id string, supplier_id string, period_t int, units double, "
+        "buy_cost_per_unit double, var_cost_per_unit double, order_cost double")
+    stock = spark.createDataFrame(
+        [("A", 1, 3.0, 0.0), ("A", 2, 0.0, 1.0), ("B", 1, 0.0, 0.0)],
+        "product_id string, period_t int, ending_stock double, stockout double")
+    got = {(r["product_id"], r["period_t"]): r.asDict()
+           for r in plan_comparison(new, orders, stock).collect()}
+
+    keys = {(r[0], r[1]) for r in new.collect()} | {(r[0], r[2]) for r in orders.collect()} \
+        | {(r[0], r[1]) for r in stock.collect()}
+    assert set(got) == keys
+    new_rows = {(r[0], r[1]): r for r in new.collect()}
+    stock_rows = {(r[0], r[1]): r for r in stock.collect()}
+    for key in keys:
+        g = got[key]
+        lines = [r for r in orders.collect() if (r[0], r[2]) == key]
+        n = new_rows.get(key)
+        s = stock_rows.get(key)
+        assert g["review_units"] == sum(r[3] for r in lines)
+        assert g["review_order_cost"] == sum(r[6] for r in lines)
+        assert g["review_n_suppliers"] == len({r[1] for r in lines})
+        assert g["new_units"] == (n[3] if n else 0.0)
+        assert g["units_diff"] == g["new_units"] - g["review_units"]
+        assert g["order_cost_diff"] == g["new_order_cost"] - g["review_order_cost"]
+        assert g["new_ending_stock"] == (n[5] if n else None)
+        assert g["review_ending_stock"] == (s[2] if s else None)
+        if n and s:
+            assert g["ending_stock_diff"] == n[5] - s[2]
+        else:
+            assert g["ending_stock_diff"] is None
+
+
+def test_plan_vs_review_keeps_the_review_plan_whole(spark, data_root, tmp_path):
+    import pandas as pd
+
+    base = os.path.join(data_root, "sf0.001")
+    got = job.plan_vs_review(spark, base, out_dir=str(tmp_path)).toPandas()
+    assert not got.duplicated(["product_id", "period_t"]).any()
+    orders = pd.read_parquet(os.path.join(base, "planned_orders.parquet"))
+    stock = pd.read_parquet(os.path.join(base, "planned_stock.parquet"))
+    want = orders.groupby(["product_id", "period_t"])[["units", "order_cost"]].sum()
+    have = got.set_index(["product_id", "period_t"])
+    joined = want.join(have, how="left")
+    assert (joined["review_units"] - joined["units"]).abs().max() < 1e-6
+    assert (joined["review_order_cost"] - joined["order_cost"]).abs().max() < 1e-6
+    assert abs(got["review_units"].sum() - orders["units"].sum()) < 1e-6
+    st = stock.set_index(["product_id", "period_t"]).join(have, how="left")
+    assert (st["review_ending_stock"] - st["ending_stock"]).abs().max() < 1e-9
