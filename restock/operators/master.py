@@ -4,7 +4,7 @@ report on the raw demand reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import normalized_id
@@ -57,31 +57,39 @@ QUALITY_KINDS = ["respelled", "unknown_product", "null_demand", "repeat", "super
 def demand_quality_report(reports: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of each kind of defect in the raw reports, one row per kind.
 
-    Rows first collapse to distinct rows with their number of copies (one
-    shuffle on all columns, with map-side combining of repeats); every count
-    is then a conditional sum over that table.
+    The raw reports are shuffled once, hash-partitioned by (normalized id,
+    day), which spreads a product that holds many reports over its days.  On
+    that partitioning, without another shuffle, rows collapse to distinct
+    rows with their number of copies, and a window finds the newest report
+    with demand per (id, day, location).  Each id is then reduced to one row
+    of partial counts.  The product master is joined only to that per-id
+    table: whether an id is known is the same for all of its reports.
     """
-    copies = reports.groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("copies"))
-    known = products.select(F.col("product_id").alias("_pid")).distinct()
-    flagged = (copies.withColumn("_norm", normalized_id("product_id"))
-               .join(known.withColumn("_known", F.lit(True)),
-                     F.col("_norm") == F.col("_pid"), "left")
-               .drop("_pid"))
-    usable = F.col("_known").isNotNull() & F.col("demand").isNotNull()
-    newest = (flagged.where(usable)
-              .groupBy("_norm", "date", "location_id")
-              .agg(F.max("recorded_at").alias("_newest")))
-    scored = flagged.join(newest, ["_norm", "date", "location_id"], "left")
-    counts = scored.agg(
-        F.sum(F.when(F.col("product_id") != F.col("_norm"), F.col("copies")).otherwise(0))
-        .alias("respelled"),
-        F.sum(F.when(F.col("_known").isNull(), F.col("copies")).otherwise(0))
-        .alias("unknown_product"),
-        F.sum(F.when(F.col("demand").isNull(), F.col("copies")).otherwise(0))
-        .alias("null_demand"),
-        F.sum(F.col("copies") - 1).alias("repeat"),
-        F.sum(F.when(usable & (F.col("recorded_at") < F.col("_newest")), 1).otherwise(0))
-        .alias("superseded"))
+    norm = (reports.withColumn("_norm", normalized_id("product_id"))
+            .repartition("_norm", "date"))
+    copies = (norm.groupBy("_norm", *reports.columns)
+              .agg(F.count(F.lit(1)).alias("copies")))
+    has_demand = F.col("demand").isNotNull()
+    newest = F.max(F.when(has_demand, F.col("recorded_at"))).over(
+        Window.partitionBy("_norm", "date", "location_id"))
+    per_id = (copies.withColumn("_newest", newest)
+              .groupBy("_norm")
+              .agg(F.sum("copies").alias("n"),
+                   F.sum(F.when(F.col("product_id") != F.col("_norm"), F.col("copies"))
+                         .otherwise(0)).alias("respelled"),
+                   F.sum(F.when(~has_demand, F.col("copies")).otherwise(0)).alias("null_demand"),
+                   F.sum(F.col("copies") - 1).alias("repeat"),
+                   F.sum(F.when(has_demand & (F.col("recorded_at") < F.col("_newest")), 1)
+                         .otherwise(0)).alias("superseded")))
+    known = products.select(F.col("product_id").alias("_norm")).distinct()
+    flagged = per_id.join(known.withColumn("_known", F.lit(True)), "_norm", "left")
+    is_known = F.col("_known").isNotNull()
+    counts = flagged.agg(
+        F.sum("respelled").alias("respelled"),
+        F.sum(F.when(~is_known, F.col("n")).otherwise(0)).alias("unknown_product"),
+        F.sum("null_demand").alias("null_demand"),
+        F.sum("repeat").alias("repeat"),
+        F.sum(F.when(is_known, F.col("superseded")).otherwise(0)).alias("superseded"))
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("kind"), F.coalesce(F.col(k), F.lit(0)).cast("bigint")
                  .alias("n_rows"))
