@@ -139,7 +139,8 @@ def lot_sizing_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Workspace,
                max_iter: int = 30):
     """Solve the capacitated plan for ``forecast``; writes the problems, the
-    purchase plan, the stock plan and a one-row summary into ``ws``."""
+    purchase plan, the stock plan, a one-row summary and the per-pass trace
+    of capacity prices into ``ws``."""
     problems = ws.write(p.planning_problems(forecast, pi.offers, pi.master, pi.raw.suppliers),
                         "planning_problems")
     capacity = pi.capacity()
@@ -149,6 +150,7 @@ def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Wor
              .collect()}
     result = p.capacitated_plan(problems, cap_m3, least, max_iter=max_iter)
     ws.write(result.summary(spark), "plan_summary")
+    ws.write(result.trace_frame(spark), "plan_trace")
     if result.plan is None:
         return result, None
     plan = ws.write(result.plan, "plan_rows")
@@ -198,3 +200,17 @@ def plan_vs_review(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     new_plan = ws.write(plan_view(spark, result, plan).where(F.col("product_id").isNotNull()),
                         "new_plan")
     return ws.write(r.plan_comparison(new_plan, pi.orders, pi.stock), "plan_vs_review")
+
+
+def lagrangian_trace(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     max_iter: int = 30) -> DataFrame:
+    """Solve the capacitated plan for the saved forecast and return how it got
+    there: per pass and period, the capacity price, the stored volume against
+    the limit, the pass's cost, and the best lower bound and best feasible
+    cost so far.  The last pass's bound and feasible cost give the reported
+    gap, so the trace shows whether the prices converged or the pass limit
+    ended the search."""
+    pi = PlanInputs(spark, base_dir)
+    ws = Workspace(spark, out_dir, "lagrangian-trace")
+    solve_plan(spark, pi, pi.forecast, ws, max_iter)
+    return spark.read.parquet(ws.table_path("plan_trace"))

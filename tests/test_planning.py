@@ -53,6 +53,19 @@ def test_capacitated_plan_is_feasible_and_bounded(spark, data_root, tmp_path):
         .select("product_id").distinct().count()
     assert plan.select("product_id").distinct().count() == n_products
 
+    # The trace has every period in every pass, its bound never falls, its
+    # best feasible cost never rises, and its last pass gives the result.
+    trace = spark.read.parquet(ws.table_path("plan_trace")).toPandas()
+    periods = set(pi.forecast.select("period_t").distinct().toPandas()["period_t"])
+    assert trace["pass"].nunique() == result.iterations
+    assert all(set(g["period_t"]) == periods for _, g in trace.groupby("pass"))
+    per_pass = trace.groupby("pass").first().sort_index()
+    assert per_pass["best_bound"].dropna().is_monotonic_increasing
+    assert per_pass["best_feasible_cost"].dropna().is_monotonic_decreasing
+    last = per_pass.iloc[-1]
+    assert abs(last["best_bound"] - result.bound) <= 1e-6 * max(1.0, abs(result.bound))
+    assert abs(last["best_feasible_cost"] - result.objective) <= 1e-6 * max(1.0, result.objective)
+
 
 def test_plan_comparison_against_brute_force(spark):
     """Small plans built here, with a product only in one plan, a period with
