@@ -77,7 +77,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = SHINGLE_
         "doc_id", F.explode(_hashes(width)).alias("hash"))
     candidates = ws.write(found.join(sketch, "hash").select("doc_id", "item").distinct(), "candidates")
 
-    per_doc = candidates.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("item").alias("item_list"))
+    # candidates grow with the documents, so they are merged and never broadcast
+    per_doc = candidates.groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list("item").alias("item_list")).hint("merge")
     held = docs.select("doc_id", "text").join(per_doc, F.col("doc_id") == F.col("id")).select(
         "doc_id", "item_list", _words("text").alias("words")).select(
         "doc_id", "item_list", _texts(width).alias("found")).select(
