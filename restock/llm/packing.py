@@ -10,6 +10,7 @@ each block's first word, so any block decodes alone with array operations.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import groupby
@@ -29,21 +30,29 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 BLOCK = 65_536
 #: Words whose ids a worker remembers; then it starts anew.
 CACHED_WORDS = 1_000_000
+_PUNCTUATION = string.punctuation.encode()
 
 
-def encode(ids: np.ndarray) -> np.ndarray:
-    """Pack unsigned ids into words, as many per word as fit."""
+def encode(ids: np.ndarray, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pack unsigned ids into words, as many per word as fit.
+
+    ``blocks`` holds the first id of each block (default: one block); no word
+    holds ids of two blocks.  Returns the words and each block's first word.
+    """
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
+    blocks = np.zeros(1, np.int64) if blocks is None else np.asarray(blocks)
     if not n:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(len(blocks), np.int64)
+    room = np.repeat(np.append(blocks[1:], n), np.diff(np.append(blocks, n))) - np.arange(n)
     # the densest layout that fits at each position: all its ids are narrow enough
     choice = np.zeros(n, np.uint8)
     for selector in range(len(LAYOUTS), 0, -1):
         count, bits = LAYOUTS[selector - 1]
-        if count <= n:
-            wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(bits) != 0)])
-            fits = wide[count:] == wide[:-count]
+        narrow = ids >> np.uint64(bits) == 0
+        if count <= n and np.count_nonzero(narrow) >= count:
+            seen = np.concatenate([np.zeros(1, np.int32), np.cumsum(narrow, dtype=np.int32)])
+            fits = (seen[count:] - seen[:-count] == count) & (room[:n - count + 1] >= count)
             choice[:n - count + 1][fits] = selector
     step = np.array([1, *(count for count, _ in LAYOUTS)])[choice].tolist()
     at, starts = 0, []
@@ -52,9 +61,9 @@ def encode(ids: np.ndarray) -> np.ndarray:
         at += step[at]
     starts = np.array(starts)
     selectors = choice[starts]
-    escaped = np.cumsum(selectors == 0) - (selectors == 0)
-    place = np.arange(len(starts)) + escaped
-    words = np.zeros(len(starts) + int((selectors == 0).sum()), np.uint64)
+    escaped = selectors == 0
+    place = np.arange(len(starts)) + np.cumsum(escaped) - escaped
+    words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)
     words[place] = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors):
         own = selectors == selector
@@ -62,9 +71,9 @@ def encode(ids: np.ndarray) -> np.ndarray:
             words[place[own] + 1] = ids[starts[own]]
             continue
         count, bits = LAYOUTS[selector - 1]
-        shifts = (np.arange(count) * bits).astype(np.uint64)
-        words[place[own]] |= np.bitwise_or.reduce(ids[starts[own, None] + np.arange(count)] << shifts, axis=1)
-    return words
+        for k in range(count):
+            words[place[own]] |= ids[starts[own] + k] << np.uint64(k * bits)
+    return words, np.append(place, len(words))[np.searchsorted(starts, blocks)]
 
 
 def decode(words: np.ndarray) -> np.ndarray:
@@ -111,6 +120,28 @@ class WordTokenizer:
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Code new words.  ASCII punctuation after a letter is coded apart, so
+        that a word with a comma costs only a look-up."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() else (word, b""))
+        new = list({part for pair in parts for part in pair if part} - self.known.keys())
+        for low in range(0, len(new), 200):
+            self._code(new[low:low + 200])
+        self.known[b""] = b""
+        self.known.update((word, self.known[stem] + self.known[tail]) for word, (stem, tail) in zip(words, parts))
+
+    def _code(self, words: list[bytes]) -> None:
+        """Code many words as one text, and tell their ids apart by where each token starts."""
+        text = [w.decode() for w in words]
+        coded = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in text])
+        cuts = np.searchsorted([start for start, _ in coded.offsets], ends).tolist()
+        ids = np.array(coded.ids, np.uint32).tobytes()
+        self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
+
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = []
         for text in texts:
@@ -120,8 +151,7 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
             new = list({w for words in split for w in words})
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(c.ids, np.uint32).tobytes() for c in coded)))
+        self._learn(new)
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
@@ -158,18 +188,19 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
                 rows = []
                 if texts and not np.array_equal(next(ids_of(texts[:1])), ids_of.whole(texts[0])):
                     raise ValueError("this tokenizer does not code words independently")
-                for doc_id, ids in zip(part.column(0).to_pylist(), ids_of(texts)):
-                    if stream is None:
-                        path, stream = files.create(folder, ".s8b")
-                    ids = np.append(ids, np.uint32(end_id))
-                    blocks = []
-                    for at in range(0, len(ids), BLOCK):
-                        packed = encode(ids[at:at + BLOCK])
-                        stream.write(packed.astype("<u8").tobytes())
-                        blocks.append(words)
-                        words += len(packed)
-                    rows.append({"file": path, "shard": shard, "place": place, "doc_id": doc_id,
-                                 "n_tokens": len(ids), "blocks": blocks, "end_word": words})
+                if stream is None and texts:
+                    path, stream = files.create(folder, ".s8b")
+                ids = [np.append(i, np.uint32(end_id)) for i in ids_of(texts)]
+                ends = np.cumsum([len(i) for i in ids]).tolist()
+                blocks = [list(range(a, b, BLOCK)) for a, b in zip([0, *ends], ends)]
+                packed, first = encode(np.concatenate(ids), np.concatenate(blocks))
+                stream.write(packed.astype("<u8").tobytes())
+                first = (first + words).tolist()
+                words += len(packed)
+                for doc_id, own, own_blocks in zip(part.column(0).to_pylist(), ids, blocks):
+                    starts, first = first[:len(own_blocks)], first[len(own_blocks):]
+                    rows.append({"file": path, "shard": shard, "place": place, "doc_id": doc_id, "n_tokens": len(own),
+                                 "blocks": starts, "end_word": first[0] if first else words})
                     place += 1
                 yield pa.RecordBatch.from_pylist(rows, _DIRECTORY)
         if stream is not None:
@@ -185,6 +216,15 @@ _DIRECTORY = pa.schema([("file", pa.string()), ("shard", pa.int32()), ("place",
                         ("end_word", pa.int64())])
 
 
+def _decoded(source, rows: list[dict]) -> list[dict]:
+    """The ids of documents that follow each other in a file."""
+    first, end = rows[0]["blocks"][0], rows[-1]["end_word"]
+    ids = decode(np.frombuffer(source.read_at((end - first) * 8, first * 8), "<u8")).astype("<u4").tobytes()
+    ends = np.cumsum([4 * row["n_tokens"] for row in rows]).tolist()
+    return [{"shard": row["shard"], "place": row["place"], "doc_id": row["doc_id"], "ids": ids[a:b]}
+            for row, a, b in zip(rows, [0, *ends], ends)]
+
+
 def read_tokens(directory: DataFrame) -> DataFrame:
     """Token ids of the directory's documents, decoded from the files:
     shard, place, doc_id, ids (little-endian unsigned 32-bit, as binary)."""
@@ -192,17 +232,14 @@ def read_tokens(directory: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, part in groupby(batch.to_pylist(), itemgetter("file")):
+                part = list(part)
                 with files.open_ranges(path) as source:
-                    rows = []
-                    for row in part:
-                        first = row["blocks"][0]
-                        data = source.read_at((row["end_word"] - first) * 8, first * 8)
-                        rows.append({"shard": row["shard"], "place": row["place"], "doc_id": row["doc_id"],
-                                     "ids": decode(np.frombuffer(data, "<u8")).astype("<u4").tobytes()})
-                        if len(rows) == 256:
-                            yield pa.RecordBatch.from_pylist(rows, _TOKENS)
-                            rows = []
-                    yield pa.RecordBatch.from_pylist(rows, _TOKENS)
+                    for low in range(0, len(part), 256):
+                        rows = part[low:low + 256]
+                        # documents that follow each other in the file are read and decoded at once
+                        cuts = [i for i in range(1, len(rows)) if rows[i]["blocks"][0] != rows[i - 1]["end_word"]]
+                        for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+                            yield pa.RecordBatch.from_pylist(_decoded(source, rows[a:b]), _TOKENS)
 
     return directory.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").mapInArrow(
         read, "shard int, place long, doc_id long, ids binary")

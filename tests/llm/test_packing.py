@@ -12,12 +12,16 @@ from restock.llm.jobs import tokenizer_path
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2 ** 64 - 1)), max_size=300))
 def test_ids_survive(ids):
-    assert packing.decode(packing.encode(np.array(ids, np.uint64))).tolist() == ids
+    blocks = list(range(0, len(ids), 7)) or [0]
+    words, first = packing.encode(np.array(ids, np.uint64), blocks)
+    assert packing.decode(words).tolist() == ids
+    for a, b, i in zip(first, [*first[1:], len(words)], blocks):
+        assert packing.decode(words[a:b]).tolist() == ids[i:i + 7]
 
 
 def test_packing_is_dense():
-    assert len(packing.encode(np.zeros(600, np.uint64))) == 10
-    assert len(packing.encode(np.full(400, 32_000))) == 100
+    assert len(packing.encode(np.zeros(600, np.uint64))[0]) == 10
+    assert len(packing.encode(np.full(400, 32_000))[0]) == 100
 
 
 @pytest.fixture(scope="module")
