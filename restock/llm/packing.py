@@ -126,8 +126,9 @@ class WordTokenizer:
         parts = []
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
-            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() else (word, b""))
-        new = list({part for pair in parts for part in pair if part} - self.known.keys())
+            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and b"<|" not in word
+                         else (word, b""))
+        new = [part for part in {part for pair in parts for part in pair if part} if part not in self.known]
         for low in range(0, len(new), 200):
             self._code(new[low:low + 200])
         self.known[b""] = b""
@@ -147,10 +148,10 @@ class WordTokenizer:
         for text in texts:
             data = text.encode("utf-8", "replace")
             split.append((data if b"<|" in data else data.lower()).split())
-        new = list({w for words in split for w in words} - self.known.keys())
+        used = {w for words in split for w in words}
+        new = [w for w in used if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({w for words in split for w in words})
+            self.known, new = {}, list(used)
         self._learn(new)
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
