@@ -29,7 +29,7 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
            (4, 15), (3, 20), (2, 30), (1, 60))
 BLOCK = 65_536
 #: Words whose ids a worker remembers; then it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -45,15 +45,17 @@ def encode(ids: np.ndarray, blocks: np.ndarray | None = None) -> tuple[np.ndarra
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(blocks), np.int64)
     room = np.repeat(np.append(blocks[1:], n), np.diff(np.append(blocks, n))) - np.arange(n)
-    # the densest layout that fits at each position: all its ids are narrow enough
+    # the densest layout that fits at each position; only where one fits can a denser one fit
     choice = np.zeros(n, np.uint8)
+    fitting = np.arange(n)
     for selector in range(len(LAYOUTS), 0, -1):
         count, bits = LAYOUTS[selector - 1]
-        narrow = ids >> np.uint64(bits) == 0
-        if count <= n and np.count_nonzero(narrow) >= count:
-            seen = np.concatenate([np.zeros(1, np.int32), np.cumsum(narrow, dtype=np.int32)])
-            fits = (seen[count:] - seen[:-count] == count) & (room[:n - count + 1] >= count)
-            choice[:n - count + 1][fits] = selector
+        fitting = fitting[room[fitting] >= count]
+        if not len(fitting):
+            break
+        seen = np.concatenate([np.zeros(1, np.int32), np.cumsum(ids >> np.uint64(bits) == 0, dtype=np.int32)])
+        fitting = fitting[seen[fitting + count] - seen[fitting] == count]
+        choice[fitting] = selector
     step = np.array([1, *(count for count, _ in LAYOUTS)])[choice].tolist()
     at, starts = 0, []
     while at < n:
@@ -148,8 +150,8 @@ class WordTokenizer:
         for text in texts:
             data = text.encode("utf-8", "replace")
             split.append((data if b"<|" in data else data.lower()).split())
-        used = {w for words in split for w in words}
-        new = [w for w in used if w not in self.known]
+        used = set().union(*split)
+        new = list(used.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, list(used)
         self._learn(new)
