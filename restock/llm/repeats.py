@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -207,10 +208,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ("digit", "key", "n", "doc", "text_hash", "pos")
     last = first = None  # the last row; the first row of its digit, until it is opened
     for batch in batches:
-        done = batch.filter(pa.compute.equal(batch.column("state"), REMOVED))
+        done = batch.filter(pc.equal(batch.column("state"), REMOVED))
         if done.num_rows:
             yield done
-        rows = batch.filter(pa.compute.equal(batch.column("state"), COMPARE))
+        rows = batch.filter(pc.equal(batch.column("state"), COMPARE))
         if not rows.num_rows:
             continue
         if first is not None:
