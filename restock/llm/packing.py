@@ -28,6 +28,8 @@ from restock.session import Workspace
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12),
            (4, 15), (3, 20), (2, 30), (1, 60))
 BLOCK = 65_536
+#: Ids per reading task.
+TASK_TOKENS = 16_000_000
 #: Words whose ids a worker remembers; then it starts anew.
 CACHED_WORDS = 800_000
 _PUNCTUATION = string.punctuation.encode()
@@ -244,7 +246,9 @@ def read_tokens(directory: DataFrame) -> DataFrame:
                         for a, b in zip([0, *cuts], [*cuts, len(rows)]):
                             yield pa.RecordBatch.from_pylist(_decoded(source, rows[a:b]), _TOKENS)
 
-    return directory.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").mapInArrow(
+    # by ids to decode: the directory itself is so small that Spark would use few tasks
+    tokens = directory.agg(F.sum("n_tokens")).first()[0] or 0
+    return directory.repartitionByRange(1 + tokens // TASK_TOKENS, "shard", "place").sortWithinPartitions("shard", "place").mapInArrow(
         read, "shard int, place long, doc_id long, ids binary")
 
 

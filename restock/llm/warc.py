@@ -27,6 +27,8 @@ MIN_REVISIT_BYTES = 100
 #: Ranges at most this far apart are read at once, up to this many bytes.
 MAX_GAP = 64 * 1024
 MAX_READ = 8 * 1024 * 1024
+#: Archive bytes per reading task.
+TASK_BYTES = 16 * 1024 * 1024
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "page_id long, url string, payload_digest string, archive string, offset long, length long"
@@ -140,7 +142,9 @@ def read_records(index: DataFrame) -> DataFrame:
                             rows.append(page)
                         yield pa.RecordBatch.from_pylist(rows, _PAGE)
 
-    return (index.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # by bytes to read: the index itself is so small that Spark would give it to one task
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.repartitionByRange(1 + size // TASK_BYTES, "archive", "offset").sortWithinPartitions("archive", "offset")
             .select("archive", "offset", "length").mapInArrow(
                 read, "page_id long, record_type string, refers_to long, payload_digest string, "
                       "payload_bytes long, payload binary"))
