@@ -30,8 +30,8 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 BLOCK = 65_536
 #: Ids per reading task.
 TASK_TOKENS = 16_000_000
-#: Words whose ids a worker remembers; then it starts anew.
-CACHED_WORDS = 800_000
+#: New words after which a worker forgets those that it has not met since the last time.
+CACHED_WORDS = 300_000
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -110,7 +110,7 @@ class WordTokenizer:
     """Token ids of texts, remembering the ids of words seen before.
 
     The tokenizer must split on white space and drop it, so that a text's ids
-    are those of its words in turn; this is checked on every batch's first
+    are those of its words in turn; this is checked on every task's first
     text.  ASCII white space separates words here; the tokenizer splits the
     rest itself.
     """
@@ -120,10 +120,21 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def _unknown(self, words: set[bytes]) -> list[bytes]:
+        """Words that have to be coded; older ones are remembered again."""
+        new = []
+        for word in words.difference(self.known):
+            if (ids := self.older.get(word)) is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
+        return new
+
     def _learn(self, words: list[bytes]) -> None:
         """Code new words.  ASCII punctuation after a letter is coded apart, so
         that a word with a comma costs only a look-up."""
@@ -132,10 +143,9 @@ class WordTokenizer:
             stem = word.rstrip(_PUNCTUATION)
             parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and b"<|" not in word
                          else (word, b""))
-        new = [part for part in {part for pair in parts for part in pair if part} if part not in self.known]
+        new = self._unknown({part for pair in parts for part in pair})
         for low in range(0, len(new), 200):
             self._code(new[low:low + 200])
-        self.known[b""] = b""
         self.known.update((word, self.known[stem] + self.known[tail]) for word, (stem, tail) in zip(words, parts))
 
     def _code(self, words: list[bytes]) -> None:
@@ -152,11 +162,9 @@ class WordTokenizer:
         for text in texts:
             data = text.encode("utf-8", "replace")
             split.append((data if b"<|" in data else data.lower()).split())
-        used = set().union(*split)
-        new = list(used.difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(used)
-        self._learn(new)
+        if len(self.known) > CACHED_WORDS:
+            self.older, self.known = self.known, {}
+        self._learn(self._unknown(set().union(*split)))
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
@@ -191,7 +199,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
                 part = batch.slice(low, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 rows = []
-                if texts and not np.array_equal(next(ids_of(texts[:1])), ids_of.whole(texts[0])):
+                if stream is None and texts and not np.array_equal(next(ids_of(texts[:1])), ids_of.whole(texts[0])):
                     raise ValueError("this tokenizer does not code words independently")
                 if stream is None and texts:
                     path, stream = files.create(folder, ".s8b")
