@@ -31,7 +31,7 @@ BLOCK = 65_536
 #: Ids per reading task.
 TASK_TOKENS = 16_000_000
 #: New words after which a worker forgets those that it has not met since the last time.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 _PUNCTUATION = string.punctuation.encode()
 
 
