@@ -33,10 +33,10 @@ def day_of_week(col: str | Column = "date") -> Column:
 
 
 def product_code(col: str | Column = "product_id") -> Column:
-    """First run of digits in the id, as a number (null when there is none)."""
+    """First run of digits in the id, as a number (null when there is none, or none that fits a long)."""
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_extract(c, r"(\d+)", 1)
-    return F.when(digits == "", F.lit(None).cast("bigint")).otherwise(digits.cast("bigint"))
+    return F.when(digits == "", F.lit(None).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
 def pinball(level: float, actual: str | Column, pred: str | Column) -> Column:

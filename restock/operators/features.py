@@ -20,7 +20,7 @@ CALENDAR = ["day_of_week", "week_of_year", "month", "quarter", "is_weekend", "da
 LAG_ROLLING = ["lag_7", "lag_14", "lag_28", "rolling_mean_7", "rolling_mean_28",
                "rolling_std_7", "rolling_std_28"]
 #: Model inputs, in the order the quantile models see them.
-MODEL_FEATURES = ["product_code", *CALENDAR[:4], "is_weekend", "day_of_year", *LAG_ROLLING]
+MODEL_FEATURES = ["product_code", *CALENDAR, *LAG_ROLLING]
 FEATURE_COLUMNS = ["date", "product_id", "product_code", *CALENDAR, *LAG_ROLLING, "demand"]
 WARMUP_ROWS = max(max(LAGS), max(ROLLING))
 
@@ -90,7 +90,7 @@ def feature_histograms(features: DataFrame, master: DataFrame, max_bins: int = 4
     bounds = long.groupBy("category", "feature").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"),
         F.count(F.lit(1)).alias("n_group"), F.first("calendar").alias("calendar"),
-        F.count_distinct("value").alias("n_distinct"))
+        F.count_distinct(F.when(F.col("calendar"), F.col("value"))).alias("n_distinct"))
     bounds = bounds.select(
         "category", "feature", "n_group",
         F.when(F.col("hi") == F.col("lo"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),

@@ -73,10 +73,12 @@ def service_level(stock: DataFrame, forecast: DataFrame, tol: float = 0.5) -> Da
     """Share of periods with ending stock ≥ safety stock − tol, per product
     and overall (the overall row has a null product_id)."""
     served = F.when(F.col("ending_stock") >= F.col("safety_stock") - tol, 1.0).otherwise(0.0)
-    return (stock.join(forecast.select("product_id", "period_t", "safety_stock"),
-                       ["product_id", "period_t"])
-            .rollup("product_id")
-            .agg(F.count(F.lit(1)).alias("n_periods"), F.avg(served).alias("service_level")))
+    periods = stock.join(forecast.select("product_id", "period_t", "safety_stock"), ["product_id", "period_t"])
+    shares = [F.count(F.lit(1)).alias("n_periods"), F.avg(served).alias("service_level")]
+    per_product = periods.groupBy("product_id").agg(*shares)
+    # a global aggregate has its row even when no period matches
+    overall = periods.agg(*shares).select(F.lit(None).cast("string").alias("product_id"), "n_periods", "service_level")
+    return per_product.union(overall)
 
 
 def low_service_products(service: DataFrame, target: float = 0.90) -> DataFrame:
@@ -119,20 +121,15 @@ def spend_pivot(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Spend per period and supplier, zero-filled for every supplier, and the
     distinct products ordered per period.
 
-    The pivot values are the supplier ids, a fixed short list read once.
+    Each period is paired with the list of supplier ids, and the aggregated
+    spend is joined to the pairs.
     """
-    ids = [r[0] for r in suppliers.select("supplier_id").distinct().orderBy("supplier_id").collect()]
-    periods = orders.groupBy("period_t").agg(F.count_distinct("product_id").alias("n_products"))
-    if not ids:
-        return periods.select("period_t", F.lit(None).cast("string").alias("supplier_id"),
-                              F.lit(0.0).alias("spend"), "n_products").where(F.lit(False))
-    wide = (orders.where(F.col("supplier_id").isin(ids))
-            .groupBy("period_t").pivot("supplier_id", ids).agg(F.sum("order_cost")))
-    wide = periods.join(wide, "period_t", "left")
-    long = wide.unpivot(["period_t", "n_products"], ids, "supplier_id", "spend")
-    return long.select("period_t", "supplier_id",
-                       F.coalesce(F.col("spend"), F.lit(0.0)).cast("double").alias("spend"),
-                       "n_products")
+    ids = suppliers.agg(F.collect_set("supplier_id")).scalar()
+    pairs = orders.groupBy("period_t").agg(F.count_distinct("product_id").alias("n_products")).select(
+        "period_t", "n_products", F.explode(ids).alias("supplier_id"))
+    spend = orders.groupBy("period_t", "supplier_id").agg(F.sum("order_cost").alias("spend"))
+    return pairs.join(spend, ["period_t", "supplier_id"], "left").select(
+        "period_t", "supplier_id", F.coalesce(F.col("spend"), F.lit(0.0)).cast("double").alias("spend"), "n_products")
 
 
 def supplier_minimums(orders: DataFrame, suppliers: DataFrame) -> DataFrame:

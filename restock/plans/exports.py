@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from restock.session import Workspace
 from restock.sources.tables import SCHEMAS, read_csv_table, read_table, write_csv_table
 
-EXPORTED = ["products", "suppliers", "supplier_offers", "weekly_forecast",
-            "planned_orders", "planned_stock"]
+EXPORTED = ["products", "suppliers", "supplier_offers", "demand_history", "quantile_forecasts",
+            "weekly_forecast", "planned_orders", "planned_stock"]
 
 
 def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
