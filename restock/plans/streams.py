@@ -9,6 +9,11 @@ from restock.sources.tables import Tables
 from restock.streaming.demand_stream import run_ingest
 
 
+def _reports(base_dir: str) -> str:
+    """A pattern, which a stream reads whether the table is one file or a folder of them."""
+    return f"{base_dir}/demand_history*.parquet"
+
+
 def demand_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          root: str | None = None) -> DataFrame:
     """Daily demand kept current by streaming the reports; resumes from the
@@ -16,8 +21,7 @@ def demand_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     writes the resulting daily table."""
     ws = Workspace(spark, out_dir, "demand-stream")
     root = root or ws.table_path("stream")
-    daily = run_ingest(spark, base_dir, Tables(spark, base_dir).products, root, "day",
-                       file_glob="demand_history*.parquet")
+    daily = run_ingest(spark, _reports(base_dir), Tables(spark, base_dir).products, root, "day")
     return ws.write(daily, "daily_demand")
 
 
@@ -26,6 +30,5 @@ def weekly_demand_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     """Weekly demand per product kept current by streaming the reports."""
     ws = Workspace(spark, out_dir, "weekly-stream")
     root = root or ws.table_path("stream")
-    weekly = run_ingest(spark, base_dir, Tables(spark, base_dir).products, root, "week",
-                        file_glob="demand_history*.parquet")
+    weekly = run_ingest(spark, _reports(base_dir), Tables(spark, base_dir).products, root, "week")
     return ws.write(weekly, "weekly_demand")

@@ -34,13 +34,9 @@ from restock.sources.cleaning import REPORT_KEY, known_products, latest_by_key,
 from restock.sources.tables import SCHEMAS
 
 
-def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                  file_glob: str | None = None) -> DataFrame:
-    """Raw reports as a stream from a folder of Parquet files; ``file_glob``
-    selects which files of the folder belong to the table."""
+def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw reports as a stream from a folder, or a path pattern, of Parquet files."""
     reader = spark.readStream.schema(SCHEMAS["demand_history"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -81,15 +77,14 @@ class StreamPaths:
 
 
 def start_ingest(spark: SparkSession, source: str, products: DataFrame, paths: StreamPaths,
-                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                 file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the upsert and quarantine queries; returns both handles.
 
     With ``available_now`` the queries process what is there, in as many
     batches as the source limit asks, and stop; otherwise they run every few
     seconds until stopped.
     """
-    reports = report_stream(spark, source, max_files_per_trigger, file_glob)
+    reports = report_stream(spark, source, max_files_per_trigger)
     latest = latest_by_key(usable_reports(reports, products).groupBy(*REPORT_KEY))
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
@@ -129,13 +124,11 @@ def weekly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: str, products: DataFrame, root: str,
-               grain: str = "day", max_files_per_trigger: int | None = None,
-               file_glob: str | None = None) -> DataFrame:
+               grain: str = "day", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all reports available under ``source`` incrementally (resuming
     from the checkpoints under ``root``) and return the current daily or
     weekly table."""
     paths = StreamPaths(root)
-    for q in start_ingest(spark, source, products, paths, max_files_per_trigger,
-                          file_glob=file_glob):
+    for q in start_ingest(spark, source, products, paths, max_files_per_trigger):
         q.awaitTermination()
     return daily_table(spark, paths) if grain == "day" else weekly_table(spark, paths)

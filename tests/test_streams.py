@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from restock.functions.columns import week_start
+from restock.plans import streams
 from restock.plans.inputs import Inputs
 from restock.streaming.demand_stream import run_ingest
 
@@ -60,3 +61,11 @@ def test_weekly_stream_equals_batch(spark, data_root, tmp_path):
     want = (inp.daily.groupBy("product_id", week_start("date").alias("week"))
             .agg(F.sum("demand").cast("bigint").alias("demand")))
     assert weekly.exceptAll(want).count() == 0 and want.exceptAll(weekly).count() == 0
+
+
+def test_stream_reads_a_folder_table(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    for table in ("demand_history", "products"):
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    got, want = streams.demand_ingest_stream(spark, str(tmp_path)), Inputs(spark, base).daily
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
