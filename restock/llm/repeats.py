@@ -10,7 +10,11 @@ and groups with one member drop out:
 2. Runs with the same anchor are split by the hash of all their bytes.  Equal
    runs are repeats in every window, and all but the earliest are removed.
 3. Only where one anchor has several different runs are the earliest of them
-   opened into single windows, which are compared through the full length.
+   opened.  Their windows get a longer anchor, of 92 bytes, as the next digit,
+   so that runs which share only a phrase part here.
+4. What still differs beside a common anchor is opened into single windows.
+   The eight bytes of a window outside its anchor travel with the runs, so this
+   last pass reads no text.
 
 Each pass first reduces equal runs inside a task to the earliest one, so a
 passage shared by very many documents sends a few rows and not one each.
@@ -29,17 +33,25 @@ from pyspark.sql import functions as F
 from restock.session import Workspace
 
 LENGTH = 100
+#: Bytes of the anchors of the first and of the second pass.
 GRAM = 32
+INNER_GRAM = LENGTH - 8
 #: Window starts handled at once; with the low 20 bits of a hash they number the positions.
 BLOCK = 2 ** 20 - 256
 #: Runs that a task holds before it reduces and sends them.
 HELD_RUNS = 1_000_000
+#: Opened runs that are cut from their texts at once.
+OPENED_AT_ONCE = 20_000
 #: Stands for a null doc_id, which sorts first.
 NO_ID = -2 ** 63
 
 _RUN = pa.schema([("digit", pa.int64()), ("key", pa.int64()), ("doc", pa.int64()), ("text_hash", pa.int64()),
                   ("pos", pa.int32()), ("n", pa.int32()), ("state", pa.int8())])
 _RUN_SQL = "digit long, key long, doc long, text_hash long, pos int, n int, state byte"
+#: Runs of the second pass also hold the eight bytes before and after their anchor,
+#: and how many bytes of the first window come before it.
+_INNER = pa.schema([*_RUN, ("left", pa.int64()), ("right", pa.int64()), ("before", pa.int8())])
+_INNER_SQL = f"{_RUN_SQL}, left long, right long, before byte"
 #: States of a run: to be compared, removed, or to be opened in the next pass.
 COMPARE, REMOVED, OPEN = 0, 1, 2
 
@@ -61,14 +73,6 @@ class _Hash:
     def slices(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (sums[end] - sums[start]) * self.inverse[start]
 
-    def grams(self, data: np.ndarray) -> np.ndarray:
-        """Hash of the ``GRAM`` bytes from every position on, by doubling."""
-        h, width = self.table[data], 1
-        while width < GRAM:
-            h = h[:-width] * np.uint64(pow(self.base, width, 2 ** 64)) + h[width:]
-            width *= 2
-        return h
-
 
 _HASHES: dict[int, _Hash] = {}
 
@@ -86,14 +90,16 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
-def _anchored_runs(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows with the same anchor: text, first window, count, anchor hash, hash of the run's bytes."""
-    polynomial, window = _hash(1), LENGTH - GRAM + 1
+def _anchored_runs(data: np.ndarray, ends: np.ndarray, gram: int = GRAM) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with the same anchor: text, first window, count, anchor hash, hash of the run's bytes,
+    and the anchor's place in ``data``."""
+    polynomial, window = _hash(1), LENGTH - gram + 1
     low_bits = np.uint64(2 ** 20 - 1)
     for at in range(int(ends[0]), int(ends[-1]) - LENGTH + 1, BLOCK):
         block = data[at:min(at + BLOCK + LENGTH - 1, int(ends[-1]))]
         starts = len(block) - LENGTH + 1
-        grams = polynomial.grams(block)
+        sums = polynomial.sums(block)
+        grams = (sums[gram:] - sums[:-gram]) * polynomial.inverse[:len(block) - gram + 1]
         mixed = grams ^ grams >> np.uint64(31)
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         least, width = (mixed & ~low_bits) | np.arange(len(mixed), dtype=np.uint64), 1
@@ -111,9 +117,9 @@ def _anchored_runs(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndar
         begin = np.flatnonzero(new)
         count = np.diff(np.append(begin, starts))
         begin, count = begin[valid[begin]], count[valid[begin]]
-        own = polynomial.slices(polynomial.sums(block), begin, begin + count + LENGTH - 1)
+        own = polynomial.slices(sums, begin, begin + count + LENGTH - 1)
         text = np.searchsorted(ends, begin + at, "right") - 1
-        yield text, begin + at - ends[text], count, mixed[anchor[begin]] >> np.uint64(16), own
+        yield text, begin + at - ends[text], count, mixed[anchor[begin]], own, anchor[begin] + at
 
 
 def _same(columns: list[np.ndarray]) -> np.ndarray:
@@ -124,7 +130,7 @@ def _same(columns: list[np.ndarray]) -> np.ndarray:
     return same
 
 
-def _reduced(runs: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _reduced(runs: dict[str, np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
     """Of equal runs only the earliest is still compared; the others are removed, joined to long runs."""
     order = np.lexsort([runs[c] for c in ("pos", "text_hash", "doc", "n", "key", "digit")])
     runs = {name: values[order] for name, values in runs.items()}
@@ -142,58 +148,78 @@ def _reduced(runs: dict[str, np.ndarray]) -> pa.RecordBatch:
         gone["n"] = end - gone["pos"]
     state = np.repeat([COMPARE, REMOVED], [len(stay["pos"]), len(gone["pos"])])
     return pa.record_batch([pa.array(np.concatenate([stay[f.name], gone[f.name]]) if f.name != "state" else state)
-                            .cast(f.type) for f in _RUN], schema=_RUN)
+                            .cast(f.type) for f in schema], schema=schema)
 
 
-def _gathered(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _gathered(parts: Iterator[dict[str, np.ndarray]], schema: pa.Schema = _RUN) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for part in parts:
         held.append(part)
         size += len(part["pos"])
         if size >= HELD_RUNS:
-            yield _reduced({name: np.concatenate([h[name] for h in held]) for name in held[0]})
+            yield _reduced({name: np.concatenate([h[name] for h in held]) for name in held[0]}, schema)
             held, size = [], 0
     if size:
-        yield _reduced({name: np.concatenate([h[name] for h in held]) for name in held[0]})
+        yield _reduced({name: np.concatenate([h[name] for h in held]) for name in held[0]}, schema)
 
 
 def _first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             docs, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for text, pos, n, digit, key in _anchored_runs(*_bytes(batch.column(2))):
-                yield {"digit": digit.view(np.int64), "key": key.view(np.int64), "doc": docs[text],
+            for text, pos, n, digit, key, _ in _anchored_runs(*_bytes(batch.column(2))):
+                yield {"digit": (digit >> np.uint64(16)).view(np.int64), "key": key.view(np.int64), "doc": docs[text],
                        "text_hash": hashes[text], "pos": pos, "n": n}
 
     return _gathered(runs())
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of the opened runs with two hashes of its bytes."""
+def _second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the opened runs, as runs with the same longer anchor."""
 
     def runs() -> Iterator[dict[str, np.ndarray]]:
-        first, second = _hash(2), _hash(3)
+        eight, padding = np.arange(8), np.zeros(8, np.uint8)
         for batch in batches:
             docs, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            data, ends = _bytes(batch.column(2))
+            data, starts = _bytes(batch.column(2))
             opened = batch.column(3)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(opened.offsets.to_numpy()))
+            texts = np.repeat(np.arange(batch.num_rows), np.diff(opened.offsets.to_numpy()))
             values = opened.flatten()
-            begin, count = (values.field(i).to_numpy().astype(np.int64) for i in range(2))
-            text = np.repeat(text, count)
-            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(int(count.sum())) + ends[text]
-            order = np.argsort(at, kind="stable")
-            at, text = at[order], text[order]
-            low = 0
-            while low < len(at):
-                high = int(np.searchsorted(at, at[low] + BLOCK))
-                block = data[at[low]:at[high - 1] + LENGTH]
-                inside = at[low:high] - at[low]
-                keys = [h.slices(h.sums(block), inside, inside + LENGTH) for h in (first, second)]
-                own = text[low:high]
-                yield {"digit": keys[0].view(np.int64), "key": keys[1].view(np.int64), "doc": docs[own],
-                       "text_hash": hashes[own], "pos": at[low:high] - ends[own], "n": np.ones(high - low, np.int64)}
-                low = high
+            begins, counts = (values.field(i).to_numpy().astype(np.int64) for i in range(2))
+            for low in range(0, len(texts), OPENED_AT_ONCE):
+                text, begin, count = (v[low:low + OPENED_AT_ONCE] for v in (texts, begins, counts))
+                size = count + LENGTH - 1
+                ends = np.append(0, np.cumsum(size))
+                pieces = data[np.repeat(starts[text] + begin - ends[:-1], size) + np.arange(ends[-1])]
+                padded = np.concatenate([padding, pieces, padding])
+                for piece, pos, n, digit, key, anchor in _anchored_runs(pieces, ends, INNER_GRAM):
+                    left, right = (padded[(anchor + skip)[:, None] + eight].view("<i8")[:, 0]
+                                   for skip in (0, 8 + INNER_GRAM))
+                    yield {"digit": digit.view(np.int64), "key": key.view(np.int64), "doc": docs[text[piece]],
+                           "text_hash": hashes[text[piece]], "pos": begin[piece] + pos, "n": n,
+                           "left": left, "right": right, "before": anchor - ends[piece] - pos}
+
+    return _gathered(runs(), _INNER)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the runs opened last, told apart by its anchor, the anchor's place and the bytes around it."""
+    # by bytes before the anchor: which of the eight outer bytes come from the left
+    from_left = np.array([2 ** 64 - 2 ** (64 - 8 * before) for before in range(9)], np.uint64)
+
+    def runs() -> Iterator[dict[str, np.ndarray]]:
+        for batch in batches:
+            c = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+            count = c["n"].astype(np.int64)
+            row = np.repeat(np.arange(len(count)), count)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            before = c["before"][row] - step
+            mask = from_left[before]
+            outer = c["left"].view(np.uint64)[row] & mask | c["right"].view(np.uint64)[row] & ~mask
+            digit = (c["digit"].view(np.uint64)[row] ^ outer * np.uint64(0x9E3779B97F4A7C15)) \
+                * np.uint64(0xBF58476D1CE4E5B9) + before.astype(np.uint64)
+            yield {"digit": digit.view(np.int64), "key": outer.view(np.int64), "doc": c["doc"][row],
+                   "text_hash": c["text_hash"][row], "pos": c["pos"][row] + step, "n": np.ones(len(row), np.int64)}
 
     return _gathered(runs())
 
@@ -247,7 +273,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _radix_pass(runs: DataFrame) -> DataFrame:
     spread = F.when(F.col("state") == REMOVED, F.xxhash64("doc", "pos")).otherwise(F.col("digit"))
     return (runs.withColumn("digit", spread).repartition("digit")
-            .sortWithinPartitions("digit", "key", "n", "doc", "text_hash", "pos").mapInArrow(_settle, _RUN_SQL))
+            .sortWithinPartitions("digit", "key", "n", "doc", "text_hash", "pos").mapInArrow(_settle, runs.schema))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,12 +322,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     place = F.struct("pos", "n")
     opened = passed.where(F.col("state") == OPEN).groupBy("doc", "text_hash").agg(F.collect_list(place).alias("opened"))
-    windows = texts.select("doc", "text_hash", "text").join(opened, ["doc", "text_hash"]).mapInArrow(
-        _windows, _RUN_SQL)
-    compared = ws.write(_radix_pass(windows), "windows")
+    inner = ws.write(_radix_pass(texts.select("doc", "text_hash", "text").join(opened, ["doc", "text_hash"]).mapInArrow(
+        _second_pass, _INNER_SQL)), "inner_runs")
+    windows = ws.write(_radix_pass(inner.where(F.col("state") == OPEN).mapInArrow(_windows, _RUN_SQL)), "windows")
 
-    removed = passed.union(compared).where(F.col("state") == REMOVED).groupBy("doc", "text_hash").agg(
-        F.collect_list(place).alias("removed"))
+    removed = passed.union(inner.select(passed.columns)).union(windows).where(F.col("state") == REMOVED).groupBy(
+        "doc", "text_hash").agg(F.collect_list(place).alias("removed"))
     return texts.join(removed, ["doc", "text_hash"], "left").select("doc_id", "text", "removed").mapInArrow(
         _cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
 

@@ -51,7 +51,7 @@ def test_runs_cover_every_window_once_in_small_blocks(monkeypatch):
     rng = random.Random(8)
     texts = [text(rng, n) for n in (0, 3, 25, 400, 26, 0, 900)] + ["z" * 1000]
     covered = Counter()
-    for owner, pos, n, _, _ in repeats._anchored_runs(*repeats._bytes(pa.array(texts))):
+    for owner, pos, n, *_ in repeats._anchored_runs(*repeats._bytes(pa.array(texts))):
         for t, p, k in zip(owner, pos, n):
             covered.update((int(t), int(p) + i) for i in range(int(k)))
     assert covered == Counter((t, i) for t, x in enumerate(texts) for i in range(len(x.encode()) - 99))
