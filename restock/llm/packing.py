@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -136,17 +137,26 @@ class WordTokenizer:
         return new
 
     def _learn(self, words: list[bytes]) -> None:
-        """Code new words.  ASCII punctuation after a letter is coded apart, so
-        that a word with a comma costs only a look-up."""
-        parts = []
+        """Code new words.
+
+        Lower-case ASCII letters reach the tokenizer's model as they stand, so
+        such words skip its normalizer and splitter.  Punctuation that ends a
+        word is coded apart from its letters.
+        """
+        tokenize, others = self.tokenizer.model.tokenize, []
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
-            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and b"<|" not in word
-                         else (word, b""))
-        new = self._unknown({part for pair in parts for part in pair})
-        for low in range(0, len(new), 200):
-            self._code(new[low:low + 200])
-        self.known.update((word, self.known[stem] + self.known[tail]) for word, (stem, tail) in zip(words, parts))
+            if not (stem.isalpha() and stem.islower()):
+                others.append(word)
+                continue
+            ids = self.known.get(stem) or array("I", [t.id for t in tokenize(stem.decode())]).tobytes()
+            if tail := word[len(stem):]:
+                if tail not in self.known:
+                    self._code([tail])
+                ids += self.known[tail]
+            self.known[word] = ids
+        for low in range(0, len(others), 200):
+            self._code(others[low:low + 200])
 
     def _code(self, words: list[bytes]) -> None:
         """Code many words as one text, and tell their ids apart by where each token starts."""
