@@ -25,6 +25,8 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 #: Fingerprints per tile: 128 kB, so that a pair of tiles stays in a core's cache.
 TILE = 16_384
+#: Pairs of fingerprints that are compared at once.
+COMPARED_AT_ONCE = 2 ** 18
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -61,9 +63,14 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         scan, "doc_id long, fp long")
 
 
-def _tiles(fps: DataFrame, tile: int) -> DataFrame:
+def _tiles(ws: Workspace, fps: DataFrame, tile: int) -> DataFrame:
     """Pack distinct fingerprints, sorted by quarter population counts, into tiles
-    with the lowest and highest count of each quarter."""
+    with the lowest and highest count of each quarter.
+
+    Every task packs what it sorted; neighbouring packs are then joined up to
+    the size of a tile, so that the number of tiles follows the data and not the
+    number of tasks.  A tile holds fewer than two packs of full size.
+    """
     quarters = [F.bit_count(F.shiftrightunsigned("fp", 16 * q).bitwiseAND(F.lit(0xFFFF)))
                 for q in range(4)]
     order = quarters[0].cast("long")
@@ -73,12 +80,16 @@ def _tiles(fps: DataFrame, tile: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
+        def order_of(counts: np.ndarray) -> int:
+            return int(np.polyval(counts.astype(np.int64), 17))
+
         def out(values: np.ndarray) -> pa.RecordBatch:
             counts = np.bitwise_count(values.view(np.uint16).reshape(-1, 4)).astype(np.int32)
             return pa.record_batch(
-                [pa.array([int(values[0])]), pa.array([counts.min(0).tolist()], pa.list_(pa.int32())),
+                [pa.array([order_of(counts[0])]), pa.array([int(values[0])]), pa.array([len(values)]),
+                 pa.array([counts.min(0).tolist()], pa.list_(pa.int32())),
                  pa.array([counts.max(0).tolist()], pa.list_(pa.int32())), pa.array([values.tobytes()])],
-                ["tile", "low", "high", "packed"])
+                ["o", "first", "n", "low", "high", "packed"])
 
         for batch in batches:
             held.append(batch.column(0).to_numpy())
@@ -90,8 +101,14 @@ def _tiles(fps: DataFrame, tile: int) -> DataFrame:
         if size:
             yield out(np.concatenate(held))
 
-    return (fps.withColumn("o", order).repartitionByRange("o", "fp").sortWithinPartitions("o", "fp")
-            .select("fp").mapInArrow(pack, "tile long, low array<int>, high array<int>, packed binary"))
+    packs = ws.write(
+        fps.withColumn("o", order).repartitionByRange("o", "fp").sortWithinPartitions("o", "fp").select("fp")
+        .mapInArrow(pack, "o long, first long, n long, low array<int>, high array<int>, packed binary"), "packs")
+    # one small row per pack: its tile is the number of fingerprints before it over the size of a tile
+    placed = packs.selectExpr(
+        "first", f"(sum(n) over (order by o, first) - n) div {int(tile)} as tile")
+    extremes = [F.array(*[f(F.col(c)[q]) for q in range(4)]).alias(c) for f, c in ((F.min, "low"), (F.max, "high"))]
+    return packs.join(placed, "first").groupBy("tile").agg(*extremes, F.expr("listagg(packed)").alias("packed"))
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
@@ -104,21 +121,25 @@ def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[li
     bits = right.view(np.uint64)
     label = np.arange(len(both))
     a, b = [], []
-    for i, fp in enumerate(left.view(np.uint64)):
-        near = np.flatnonzero(np.bitwise_count(bits ^ fp) <= radius) + len(left)
-        near = near[label[near] != label[i]]
-        while len(near):
-            j = near[0]
-            a.append(int(both[i]))
-            b.append(int(both[j]))
-            label[label == label[j]] = label[i]
+    rows = max(1, COMPARED_AT_ONCE // max(1, len(right)))
+    for start in range(0, len(left), rows):
+        close = np.bitwise_count(left.view(np.uint64)[start:start + rows, None] ^ bits) <= radius
+        for k in np.flatnonzero(close.any(axis=1)):
+            i = start + k
+            near = np.flatnonzero(close[k]) + len(left)
             near = near[label[near] != label[i]]
+            while len(near):
+                j = near[0]
+                a.append(int(both[i]))
+                b.append(int(both[j]))
+                label[label == label[j]] = label[i]
+                near = near[label[near] != label[i]]
     return a, b
 
 
 def fingerprint_links(ws: Workspace, fps: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits."""
-    tiles = ws.write(_tiles(fps, tile), "tiles")
+    tiles = ws.write(_tiles(ws, fps, tile), "tiles")
     bounds = tiles.select("tile", "low", "high").withColumn("n", F.lit(1))
     # each tile meets itself and every later one: listed by number, joined on it
     numbered = ws.write(bounds.selectExpr(

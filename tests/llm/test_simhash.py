@@ -80,3 +80,24 @@ def test_chain_is_one_component(spark, length):
     edges = spark.createDataFrame([(i, i + 1) for i in range(length)] + [(100, 101), (101, 100)], "a long, b long")
     got = {(r.node, r.component) for r in connected_components(Workspace(spark), edges).collect()}
     assert got == {(i, 0) for i in range(length + 1)} | {(100, 100), (101, 100)}
+
+
+def test_links_across_small_tiles_connect_what_all_pairs_connect(spark):
+    from restock.session import Workspace
+
+    rng = np.random.default_rng(6)
+    seeds = rng.integers(-2 ** 63, 2 ** 63, 40)
+    values = np.unique(np.concatenate([seeds] + [seeds ^ (np.int64(7) << np.int64(b)) for b in (0, 20, 50)])).tolist()
+    near = {(x, y) for x in values for y in values if x < y and ((x ^ y) % 2 ** 64).bit_count() <= 4}
+    fps = spark.createDataFrame([(v,) for v in values], "fp long")
+    found = {(min(r), max(r)) for r in map(tuple, simhash.fingerprint_links(Workspace(spark), fps, 4, tile=16).collect())}
+    assert found <= near
+
+    def groups(links):
+        group = {v: v for v in values}
+        for x, y in links:
+            old, new = group[x], group[y]
+            group = {v: new if g == old else g for v, g in group.items()}
+        return {frozenset(v for v in values if group[v] == g) for g in group.values()}
+
+    assert groups(found) == groups(near)
