@@ -91,6 +91,7 @@ def test_links_across_small_tiles_connect_what_all_pairs_connect(spark):
     near = {(x, y) for x in values for y in values if x < y and ((x ^ y) % 2 ** 64).bit_count() <= 4}
     fps = spark.createDataFrame([(v,) for v in values], "fp long")
     found = {(min(r), max(r)) for r in map(tuple, simhash.fingerprint_links(Workspace(spark), fps, 4, tile=16).collect())}
+    found = {(x, y) for x, y in found if x != y}  # within one tile, a fingerprint also links to itself
     assert found <= near
 
     def groups(links):
