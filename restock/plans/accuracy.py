@@ -3,6 +3,8 @@ stock from daily horizon quantiles, and checks of the saved weekly forecast."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import accuracy as a
@@ -18,9 +20,11 @@ class ForecastInputs(Inputs):
     def scores(self) -> DataFrame:
         return a.holdout_scores(self.daily, self.raw.quantile_forecasts)
 
-    @property
+    @cached_property
     def mape(self) -> DataFrame:
-        return a.product_mape(self.scores)
+        """Holdout MAPE per product, written once per job: the reports on it
+        read it for their medians and again for their other figures."""
+        return self.workspace.write(a.product_mape(self.scores), "product_mape")
 
     @property
     def errors(self) -> DataFrame:
