@@ -10,6 +10,7 @@ section.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +35,21 @@ CONTENT = frozenset(("article", "main"))
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr br""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head whose end tag is left out.
+HEAD_PARTS = frozenset("base link meta title style script noscript template".split())
+_CELLS = ("table", "td", "th", "caption", "button")
+#: Elements whose end tag may be left out, and those that hide an outer one from tags inside.
+OPTIONAL_END = {
+    "p": _CELLS, "li": ("ul", "ol", "menu", *_CELLS), "dt": ("dl", *_CELLS), "dd": ("dl", *_CELLS),
+    "option": ("select", "datalist"), "optgroup": ("select",),
+    **dict.fromkeys("td th tr thead tbody tfoot caption colgroup".split(), ("table",))}
+#: Start tag: the open elements that it ends.
+ENDS = dict.fromkeys("""address article aside blockquote center details dialog div dl fieldset figcaption figure footer
+form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul""".split(), ("p",)) | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"),
+    "option": ("option",), "optgroup": ("optgroup", "option"),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "caption", "colgroup"),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot", "tr", "caption", "colgroup"))}
 #: Words in a class, id or role that mark an element as not part of the article.
 CHROME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"
@@ -50,7 +66,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # element, role
+        self.open: list[tuple[str, str] | None] = []  # element, role; None: closed before what it holds
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # element: where it stands in ``open``
         self.count = dict.fromkeys(("skip", "chrome", "content", "a"), 0)
         self.section = 0
         self.blocks: list[list] = []
@@ -72,13 +89,16 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.fresh = True
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._close("head")
+        for ended in ENDS.get(tag, ()):
+            self._close(ended)
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
             return
-        if tag in ("body", "article", "main", "nav", "footer") and self.count["skip"] and self.open[-1][0] == "head":
-            self.handle_endtag("head")
         role = self._role(tag, attrs)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, role))
         if role:
             self.count[role] += 1
@@ -92,18 +112,31 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.fresh = True
-        roles = [i for i, (name, _) in enumerate(self.open[-64:]) if name == tag]
-        if not roles:
+        self._close(tag)
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open ``tag``, if there is one; the time does not depend on how much is open."""
+        places = self.places.get(tag)
+        if not places or any(self.places[o][-1] > places[-1] for o in OPTIONAL_END.get(tag, ()) if self.places.get(o)):
             return
-        at = max(0, len(self.open) - 64) + roles[-1]
         # an inline end tag closes its own element only; a block's closes all it holds
-        closed = [self.open.pop(at)] if tag in INLINE else self.open[at:]
-        if tag not in INLINE:
-            del self.open[at:]
-        for _, role in closed:
-            if role:
-                self.count[role] -= 1
-                self.section += role in ("content", "chrome")
+        if tag in INLINE:
+            at = places.pop()
+            self._leave(self.open[at][1])
+            self.open[at] = None
+        else:
+            at = places[-1]
+            while len(self.open) > at:
+                if element := self.open.pop():
+                    self.places[element[0]].pop()
+                    self._leave(element[1])
+        while self.open and self.open[-1] is None:
+            self.open.pop()
+
+    def _leave(self, role: str) -> None:
+        if role:
+            self.count[role] -= 1
+            self.section += role in ("content", "chrome")
 
     def handle_data(self, data: str) -> None:
         if self.count["skip"]:

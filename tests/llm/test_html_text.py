@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from restock.llm.html_text import extract_text, main_text
@@ -23,6 +25,22 @@ def test_main_text(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("before, inside", [
+    ("<nav><ul>" + "<li>Item" * 100 + "</ul></nav>", ""), ("<select>" + "<option>Item" * 100 + "</select>", ""),
+    ("<footer>" + "<p>Item" * 100 + "</footer>", ""), ("<nav>" + "<div>" * 100 + "</nav>", ""),
+    ("<head><title>Title</title>", ""), ("<p>Before", "</p>"), ("<ul><li>", "<ul></li></ul>"),
+    ("", "".join(f"<p>{i}" for i in range(100))),
+])
+def test_end_tags_left_out(before, inside):
+    page = f"{before}<div><article>{inside}<p>{PARAGRAPH}</article><p>{PARAGRAPH}</div>"
+    assert main_text(page) == " ".join([*re.findall("[0-9]+", inside), PARAGRAPH])
+
+
+def test_time_grows_with_the_page_only():
+    page = "<i>" * 100_000 + "<b>" * 100_000 + "</i>" * 100_000 + "<div>" * 100_000 + "</section>" * 100_000
+    assert main_text(f"{page}<article>{PARAGRAPH}</article>") == PARAGRAPH
+
+
 def test_every_page_gets_a_row(spark):
     rows = [(1, "u", f"<article>{PARAGRAPH}</article>", "x")] * 2 + [(None, None, None, "x")]
     rows += [(3, "u", "<article>" + f"<p>{PARAGRAPH}</p>" * 20_000 + "</article>", "x")]
