@@ -9,6 +9,7 @@ section.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -53,22 +54,32 @@ form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary t
 #: Words in a class, id or role that mark an element as not part of the article.
 CHROME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|respond|disqus|"
+    r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|footer|comments?|replies|respond|disqus|"
     r"share|sharing|social|related|recommended|widget)(?:$|[\s_-])", re.I)
+#: The same for elements outside an article; inside, they hold its title.
+HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
+SECTIONS = ("chrome", "named", "content")
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.2
 SHORT_WORDS = 12
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks: [text parts, characters in links, in an article, in page chrome, section]."""
+    """Cuts a page into blocks.
+
+    A block is [text parts, characters in links, in main or article, in
+    article, in page chrome, section, innermost element named as chrome].
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str] | None] = []  # element, role; None: closed before what it holds
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # element: where it stands in ``open``
-        self.count = dict.fromkeys(("skip", "chrome", "content", "a"), 0)
+        self.count = dict.fromkeys(("skip", "chrome", "named", "content", "a"), 0)
+        #: Elements that only their name marks as chrome: [the one around it, holds main or article]; first: none.
+        self.named: list[list] = [[0, False]]
+        self.inside = 0
         self.section = 0
         self.blocks: list[list] = []
         self.fresh = True
@@ -78,12 +89,21 @@ class _Blocks(HTMLParser):
             return "skip"
         if tag in CONTENT and not self.count["chrome"]:
             named = any(k in ("class", "id") and v and re.search(r"comment|repl(?:y|ies)", v, re.I) for k, v in attrs)
-            return "chrome" if named else "content"
+            if named:
+                return "chrome"
+            around = self.inside
+            while around and not self.named[around][1]:
+                self.named[around][1] = True
+                around = self.named[around][0]
+            return "content"
         if tag in CHROME or tag == "header" and not self.count["content"]:
             return "chrome"
         if tag not in ("body", "html", "a") and any(
-                k in ("class", "id", "role") and v and CHROME_NAME.search(v) for k, v in attrs):
-            return "chrome"
+                k in ("class", "id", "role") and v and (
+                    CHROME_NAME.search(v) or not self.count["content"] and HEADER_NAME.search(v)) for k, v in attrs):
+            self.named.append([self.inside, False])
+            self.inside = len(self.named) - 1
+            return "named"
         return "a" if tag == "a" else ""
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -102,7 +122,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, role))
         if role:
             self.count[role] += 1
-            self.section += role in ("content", "chrome")
+            self.section += role in SECTIONS
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -136,13 +156,16 @@ class _Blocks(HTMLParser):
     def _leave(self, role: str) -> None:
         if role:
             self.count[role] -= 1
-            self.section += role in ("content", "chrome")
+            self.section += role in SECTIONS
+        if role == "named":
+            self.inside = self.named[self.inside][0]
 
     def handle_data(self, data: str) -> None:
         if self.count["skip"]:
             return
         if self.fresh:
-            self.blocks.append([[], 0, self.count["content"] > 0, self.count["chrome"] > 0, self.section])
+            self.blocks.append([[], 0, self.count["content"] > 0, bool(self.places.get("article")),
+                                self.count["chrome"] > 0, self.section, self.inside])
             self.fresh = False
         block = self.blocks[-1]
         block[0].append(data)
@@ -164,23 +187,43 @@ def _decide(words: list[str], link_density: float, content: bool, chrome: bool)
     return None if content else False
 
 
+def _name_depths(named: list[list], marked: bool) -> list[float]:
+    """How many elements named as chrome stand around a text, by the innermost of them.
+
+    When the page marks an article, those that hold none are chrome for
+    certain (infinite depth).
+    """
+    depths = [0.0]
+    for around, holds in named[1:]:
+        depths.append(depths[around] + 1 if holds or not marked else math.inf)
+    return depths
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by spaces; empty for null, empty and text-free pages.
 
     When the page marks an article, blocks outside it count only if there is
     no text inside.  Open blocks of a section without decided blocks are
-    main text in an article and not elsewhere.
+    main text in an article and not elsewhere.  An element that only its name
+    marks as chrome is believed only if there is main text outside it: the
+    text is taken from where the fewest such elements stand around it.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = []
-    for parts, linked, content, chrome, section in parser.blocks:
-        if words := "".join(parts).split():
-            text = " ".join(words)
-            blocks.append((text, content, section, _decide(words, linked / len(text), content, chrome)))
-    if any(content and label is not False for _, content, _, label in blocks):
+    found = [(" ".join(words), words, *b[1:]) for b in parser.blocks if (words := "".join(b[0]).split())]
+    depths = _name_depths(parser.named, any(content and not chrome for _, _, _, content, _, chrome, *_ in found))
+    blocks, sure = [], []
+    for text, words, linked, content, article, chrome, section, named in found:
+        label = _decide(words, linked / len(text), content, chrome or depths[named] == math.inf)
+        blocks.append((text, content, section, label, depths[named]))
+        # short text tells where the article is, but a heading in the main element around it does not
+        sure.append(label or article and label is None)
+    if any(content and label is not False for _, content, _, label, _ in blocks):
+        sure = [s for s, b in zip(sure, blocks) if b[1]]
         blocks = [b for b in blocks if b[1]]
+    depth = min((b[4] for s, b in zip(sure, blocks) if s), default=0)
+    blocks = [(*b[:3], b[3] if b[4] <= depth else False) for b in blocks]
     decided = [i for i, b in enumerate(blocks) if b[3] is not None]
     kept, after = [], 0
     for i, (text, content, section, label) in enumerate(blocks):

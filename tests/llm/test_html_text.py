@@ -36,6 +36,20 @@ def test_end_tags_left_out(before, inside):
     assert main_text(page) == " ".join([*re.findall("[0-9]+", inside), PARAGRAPH])
 
 
+@pytest.mark.parametrize("html, expected", [
+    (f'<div class="layout has-sidebar"><article><p>{PARAGRAPH}</p></article><div class=sidebar><p>{PARAGRAPH}</div></div>', PARAGRAPH),
+    (f'<div class="layout has-sidebar"><p>{PARAGRAPH}</p><div class=sidebar><p>{PARAGRAPH}</div></div>', PARAGRAPH),
+    (f'<article><div class="entry-header"><h1>Title</h1></div><p>{PARAGRAPH}</p></article>', f"Title {PARAGRAPH}"),
+    (f'<main><h1>Title</h1><div class="side-by-side"><article>{PARAGRAPH}</article></div></main>', f"Title {PARAGRAPH}"),
+    (f'<article>One</article><div class="related"><article>{PARAGRAPH}</article></div>', "One"),
+    (f'<main><p>{PARAGRAPH}</p><div class="related"><article>Two</article></div></main>', PARAGRAPH),
+    (f'<div class="page-header"><p>{PARAGRAPH}</p></div><p>{PARAGRAPH} End.</p>', f"{PARAGRAPH} End."),
+    (f'<div class="has-sidebar"><main></main><p>{PARAGRAPH}</p></div>', PARAGRAPH),
+])
+def test_names_alone_do_not_discard_the_text(html, expected):
+    assert main_text(html) == expected
+
+
 def test_time_grows_with_the_page_only():
     page = "<i>" * 100_000 + "<b>" * 100_000 + "</i>" * 100_000 + "<div>" * 100_000 + "</section>" * 100_000
     assert main_text(f"{page}<article>{PARAGRAPH}</article>") == PARAGRAPH
