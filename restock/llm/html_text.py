@@ -2,7 +2,8 @@
 
 The page is cut into blocks (paragraphs, headings, list items, ...).  The
 first pass decides blocks by where they stand and by stop-word density,
-length and link density; short or unclear blocks stay open.  In the second
+length and link density (in languages without stop words here by length and
+link density alone); short or unclear blocks stay open.  In the second
 pass each open block takes the label of the nearest decided block of its
 section.
 """
@@ -63,6 +64,11 @@ SECTIONS = ("chrome", "named", "content")
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.2
 SHORT_WORDS = 12
+#: Length from which a block is decided where the stop words do not fit the page; about SHORT_WORDS words.
+LONG_TEXT = 70
+#: Stop words count if this share of a page's long text stands in blocks that are dense enough in them.
+MIN_COVERED = 1 / 3
+_WIDE = re.compile("[\u1100-\u11ff\u2e80-\ud7ff\uf900-\ufaff\uff00-\uff60\U00020000-\U0003ffff]")
 
 
 class _Blocks(HTMLParser):
@@ -173,16 +179,33 @@ class _Blocks(HTMLParser):
             block[1] += len(data.strip())
 
 
-def _decide(words: list[str], link_density: float, content: bool, chrome: bool) -> bool | None:
-    """First pass: True is main text, False is not, None is open."""
-    if chrome:
-        return False
-    if len(words) <= SHORT_WORDS:
+def _length(text: str) -> int:
+    """Characters; those of Chinese, Japanese and Korean say more and count twice."""
+    return len(text) if text.isascii() else len(text) + len(_WIDE.findall(text))
+
+
+def _stop_density(words: list[str]) -> float:
+    return sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+
+
+def _stop_words_fit(blocks: list[tuple[int, float]]) -> bool:
+    """Whether a page with blocks of these lengths and stop-word densities is in a language of the stop words."""
+    long = [(length, density) for length, density in blocks if length >= LONG_TEXT]
+    covered = sum(length for length, density in long if density >= MIN_STOP_DENSITY)
+    return covered >= MIN_COVERED * sum(length for length, _ in long)
+
+
+def _decide(n_words: int, length: int, stop_density: float | None, link_density: float, content: bool) -> bool | None:
+    """First pass: True is main text, False is not, None is open.
+
+    ``stop_density`` is None where the stop words do not fit the page's
+    language; then length and links decide.
+    """
+    if length < LONG_TEXT if stop_density is None else n_words <= SHORT_WORDS:
         return None
     if link_density > MAX_LINK_DENSITY and not content:
         return False
-    stop = sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if stop >= MIN_STOP_DENSITY:
+    if stop_density is None or stop_density >= MIN_STOP_DENSITY:
         return True
     return None if content else False
 
@@ -213,9 +236,12 @@ def main_text(html: str | None) -> str:
     parser.close()
     found = [(" ".join(words), words, *b[1:]) for b in parser.blocks if (words := "".join(b[0]).split())]
     depths = _name_depths(parser.named, any(content and not chrome for _, _, _, content, _, chrome, *_ in found))
+    measured = [None if chrome or depths[named] == math.inf else (_length(text), _stop_density(words))
+                for text, words, *_, chrome, _, named in found]
+    fit = _stop_words_fit([m for m in measured if m])
     blocks, sure = [], []
-    for text, words, linked, content, article, chrome, section, named in found:
-        label = _decide(words, linked / len(text), content, chrome or depths[named] == math.inf)
+    for (text, words, linked, content, article, _, section, named), m in zip(found, measured):
+        label = _decide(len(words), m[0], m[1] if fit else None, linked / len(text), content) if m else False
         blocks.append((text, content, section, label, depths[named]))
         # short text tells where the article is, but a heading in the main element around it does not
         sure.append(label or article and label is None)

@@ -50,6 +50,18 @@ def test_names_alone_do_not_discard_the_text(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("text, short", [
+    ("Сегодня утром жители города собрались на площади, чтобы обсудить новый план строительства дорог и мостов.", "Да."),
+    ("Dzisiaj rano mieszkańcy miasta zebrali się na placu, aby omówić nowy plan budowy dróg i mostów w okolicy.", "Tak."),
+    ("今天早上，市民们聚集在广场上，讨论新的道路和桥梁建设计划，市长回答了大家提出的许多问题，并感谢所有人的参与。", "好。"),
+    ("今朝、市民は広場に集まり、新しい道路と橋の建設計画について話し合い、市長は多くの質問に丁寧に答えました。", "はい。"),
+])
+def test_languages_without_stop_words(text, short):
+    links = f"<ul><li><a href=x>{text}</a></li></ul>"
+    page = f"<nav>{PARAGRAPH}</nav><div>{links}</div><div><p>{text}</p><p>{short}</p><p>{text}</p></div>"
+    assert main_text(page) == f"{text} {short} {text}"
+
+
 def test_time_grows_with_the_page_only():
     page = "<i>" * 100_000 + "<b>" * 100_000 + "</i>" * 100_000 + "<div>" * 100_000 + "</section>" * 100_000
     assert main_text(f"{page}<article>{PARAGRAPH}</article>") == PARAGRAPH
