@@ -8,7 +8,8 @@ p(e) the share of documents that mention entity e,
     disclosure(t, e) = PMI(t, e) / IC(e) = log(p(t, e) / p(t) p(e)) / -log p(e)
 
 is 1 when term t occurs only together with e and 0 when it tells nothing.
-Terms above one threshold are removed, above a lower one generalised.
+Terms above one threshold are removed, above a lower one generalised,
+wherever they stand: a name left elsewhere would still give the person away.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ REMOVE_AT = 0.9
 GENERALISE_AT = 0.7
 #: Documents that must show a term with an entity before the pair counts as evidence.
 MIN_SUPPORT = 3
-#: Characters on either side of an entity whose terms are examined.
+#: Characters on either side of an entity whose terms are scored.
 CONTEXT = 60
 MIN_TERM = 3
+#: Words handed to Spark at once.
+WORDS_PER_BATCH = 100_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -68,7 +71,7 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def nearby_terms(text: str, start: int, end: int, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+def nearby_terms(text: str, start: int, end: int, taken: list[tuple[str, int, int]]) -> list[str]:
     """Whole words around an entity that belong to no entity themselves."""
     low, high = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
     terms = []
@@ -77,27 +80,46 @@ def nearby_terms(text: str, start: int, end: int, taken: list[tuple[str, int, in
         if b - a < MIN_TERM or a == low > 0 or b == high < len(text):
             continue
         if not any(a < e and s < b for _, s, e in taken):
-            terms.append((m[0].lower(), a, b))
+            terms.append(m[0].lower())
     return terms
 
 
+def free_terms(text: str) -> Iterator[tuple[str, int, int]]:
+    """All words of ``text`` that belong to no entity, with their places."""
+    taken = iter(sorted((a, b) for _, a, b in find_entities(text)))
+    start, end = next(taken, (len(text), len(text)))
+    for m in _TERM.finditer(text):
+        a, b = m.span()
+        if b - a < MIN_TERM:
+            continue
+        while end <= a and start < len(text):
+            start, end = next(taken, (len(text), len(text)))
+        if b <= start:
+            yield m[0].lower(), a, b
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash and text; the first two tell apart all rows that can differ in their terms."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """One row per document: row (unique), doc_id, base spans, and the terms near each entity."""
+    """One row per document: row (unique), doc_id, text_hash, base spans, and the terms near each entity."""
     span = "struct<kind: string, start: int, end: int>"
-    near = "struct<entity: string, term: string, start: int, end: int>"
+    near = "struct<entity: string, term: string>"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-                 pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()),
-                                     ("end", pa.int32())]))]
+                 pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))]
         for batch in batches:
             spans, terms = [], []
-            for value in batch.column(2):
+            for value in batch.column(3):
                 text = value.as_py() or ""
                 base = find_entities(text)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in base])
                 places = sorted(base, key=lambda s: s[1])
-                beside, first = [], 0
+                beside, first = set(), 0
                 for kind, a, b in places:
                     while places[first][2] < a - CONTEXT:
                         first += 1
@@ -107,15 +129,39 @@ def scan(docs: DataFrame) -> DataFrame:
                             break
                         taken.append(other)
                     entity = text[a:b].lower() if kind == "email" else f"{kind}:{_digits(text[a:b])}"
-                    beside += [{"entity": entity, "term": t, "start": s, "end": e}
-                               for t, s, e in nearby_terms(text, a, b, taken)]
-                terms.append(beside)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(spans, types[0]),
-                                   pa.array(terms, types[1])], ["row", "doc_id", "base", "near"])
+                    beside.update((entity, t) for t in nearby_terms(text, a, b, taken))
+                terms.append([{"entity": e, "term": t} for e, t in beside])
+            yield pa.record_batch([*batch.columns[:3], pa.array(spans, types[0]), pa.array(terms, types[1])],
+                                  ["row", "doc_id", "text_hash", "base", "near"])
+
+    return _keyed(docs).select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
+        find, f"row long, doc_id long, text_hash long, base array<{span}>, near array<{near}>")
+
+
+def occurrences(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, term, start and end of every word outside personal data."""
+    names = ["doc_id", "text_hash", "term", "start", "end"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: list[list] = [[] for _ in names]
+
+        def batch_of_words() -> pa.RecordBatch:
+            out = pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+            for c in columns:
+                c.clear()
+            return out
+
+        for batch in batches:
+            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for word in free_terms(text or ""):
+                    for c, value in zip(columns, (doc_id, text_hash, *word)):
+                        c.append(value)
+                    if len(columns[0]) >= WORDS_PER_BATCH:
+                        yield batch_of_words()
+        yield batch_of_words()
 
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text")).mapInArrow(
-        find, f"row long, doc_id long, base array<{span}>, near array<{near}>")
+    return _keyed(docs).mapInArrow(find, "doc_id long, text_hash long, term string, start int, end int")
 
 
 def disclosures(docs: DataFrame, scanned: DataFrame, ws: Workspace) -> DataFrame:
@@ -141,21 +187,25 @@ def sensitive_spans(docs: DataFrame, remove_at: float = REMOVE_AT, generalise_at
     """doc_id, base and revealing for every row of ``docs``.
 
     ``base`` holds the personal data found by pattern.  ``revealing`` holds
-    terms beside it whose disclosure reaches a threshold (start, end,
-    disclosure and action, remove or generalise).  Only documents that
-    mention an entity can have revealing terms.  Null texts are empty;
-    repeated rows are returned as often as they occur.
+    every occurrence, in any document, of terms whose disclosure of some
+    entity reaches a threshold (start, end, disclosure and action, remove or
+    generalise).  Which terms are scored is decided beside the entities.
+    Null texts are empty; repeated rows are returned as often as they occur.
+    The revealing terms are broadcast only if their written size is below
+    Spark's threshold.
     """
     ws = Workspace(docs.sparkSession, name="pii")
     scanned = ws.write(scan(docs), "scanned")
-    telling = ws.write(disclosures(docs, scanned, ws).where(F.col("disclosure") >= generalise_at), "telling")
-    spans = (scanned.select("row", F.explode("near").alias("n")).select("row", "n.*")
-             .join(telling, ["entity", "term"]).groupBy("row", "start", "end")
-             .agg(F.max("disclosure").alias("disclosure")).groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+    telling = ws.write(disclosures(docs, scanned, ws).where(F.col("disclosure") >= generalise_at).groupBy(
+        F.xxhash64("term").alias("term_hash")).agg(F.max("disclosure").alias("disclosure")), "telling")
+    # equal rows give equal spans, which the set holds once
+    spans = (occurrences(docs).withColumn("term_hash", F.xxhash64("term")).join(telling, "term_hash")
+             .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+             .agg(F.sort_array(F.collect_set(F.struct(
                  "start", "end", "disclosure",
                  F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise").alias("action"))))
                  .alias("revealing")))
-    return scanned.join(spans, "row", "left").select(
+    return scanned.join(spans, F.expr("text_hash = hash and doc_id <=> id"), "left").select(
         "row", "doc_id", "base", F.coalesce("revealing", F.expr(
             "cast(array() as array<struct<start: int, end: int, disclosure: double, action: string>>)"))
         .alias("revealing"))

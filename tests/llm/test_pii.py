@@ -56,6 +56,27 @@ def test_terms_that_give_an_entity_away(documents):
     assert (digests.n_email, digests.n_ip, digests.spans) == (1, 0, "email:37:52,term:11:19,term:53:58")
 
 
+def test_revealing_terms_are_marked_everywhere(documents):
+    far = "The order is on its way. " * 10
+    rows = [(i, f"Zanzibar, ana@example.org. {far}Zanzibar again {i}, zanzibar@example.net") for i in range(9)]
+    rows += [(50, "Nobody but Zanzibar was there."), (None, "Zanzibar"), (None, "Zanzibar"), (51, "Zanzibars")]
+    rows += [(100 + i, f"{far} again Nobody but was there") for i in range(400)]
+    found = pii.sensitive_spans(documents(rows)).where("doc_id is null or doc_id < 100").collect()
+    assert len(found) == 13
+    for r in found:
+        places = [(s.start, s.end) for s in r.revealing]
+        assert places == ([(0, 8), (277, 285)] if r.doc_id in range(9) else
+                          {50: [(11, 19)], 51: [], None: [(0, 8)]}[r.doc_id])
+
+
+def test_words_outside_entities_match_a_plain_search():
+    text = "éana@b.cd Ask ana, 10.0.0.1abc or +49 30 1234567 x @ananas ana@b.cd-ana 4111 1111 1111 1111 end"
+    taken = pii.find_entities(text)
+    assert list(pii.free_terms(text)) == [
+        (m[0].lower(), *m.span()) for m in re.finditer(r"[^\W\d_]{3,}", text)
+        if not any(m.start() < e and s < m.end() for _, s, e in taken)]
+
+
 def test_generalised_terms_say_what_they_are():
     assert pii.sanitise("Ask Ana or x@y.z", [("email", 11, 16)], [(4, 7, "generalise"), (0, 3, "remove")]) == \
         " [NAME] or [EMAIL]"
