@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -37,6 +38,26 @@ def test_sources_meet_their_targets(documents):
                                              for r in found)
 
 
+def test_short_documents_make_up_for_long_ones(documents):
+    rows = [(0, "word " * 40_000, "a")] + [(i, "word " * 100, "a") for i in range(1, 601)]
+    rows += [(1000 + i, "word " * 100, "b") for i in range(1000)]
+    for seed in range(2):
+        found = mixing.mix(documents(rows), weights=(0.095, 0.905), seed=seed).where("doc.source = 'a'").selectExpr(
+            "sum(size * copies) taken", "max(target) target").first()
+        assert found.target == pytest.approx(19_000) and found.taken == 19_000
+
+
+def test_fill_misses_by_less_than_the_shortest():
+    rng = random.Random(3)
+    for _ in range(300):
+        sizes = sorted(rng.sample(range(2, 5000), 30), reverse=True) + [1, 0]
+        counts = [rng.randrange(1, 4) for _ in range(30)] + [5000, 2]
+        rest = rng.random() * sum(s * n for s, n in zip(sizes, counts))
+        taken = mixing.fill(sizes, counts, rest, rng)
+        assert all(0 <= k <= n for k, n in zip(taken, counts))
+        assert abs(sum(s * k for s, k in zip(sizes, taken)) - rest) <= 0.5
+
+
 def test_mixed_documents_repeat_rows(documents):
     df = documents([(i, "one two", "ab"[i % 2]) for i in range(40)])
     mixed = mixing.mixed_documents(df)
