@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import (decontaminate, html_text, mixing, neighbours, packing, pii, quality, repeats, simhash, warc)
+from restock.llm import (decontaminate, html_text, mixing, neighbours, packing, pii, quality, repeats, simhash, vector_links,
+                         warc)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -71,3 +72,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return neighbours.nearest(table(spark, base_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vector_links.near_duplicates(table(spark, base_dir, "embeddings"))
