@@ -25,13 +25,6 @@ from restock.plans.inputs import Inputs
 from restock.session import Workspace
 
 
-#: Settings the forecast jobs use unless given others: fewer, larger steps than
-#: ``BoosterParams()`` (500 trees at 0.05), which costs about 2.5 times the CPU.
-JOB_PARAMS = BoosterParams(n_trees=200, learning_rate=0.1)
-#: Training rows per model shard.
-ROWS_PER_SHARD = 100_000
-
-
 class ForecastValidationError(RuntimeError):
     """A rebuilt forecast broke at least one of its sanity rules."""
 
@@ -43,15 +36,12 @@ class TrainedModels:
     scores: DataFrame         # written holdout scores, one day ahead
 
 
-def train_and_score(inp: Inputs, ws: Workspace, params: BoosterParams | None = None,
-                    rows_per_shard: int = ROWS_PER_SHARD) -> TrainedModels:
+def train_and_score(inp: Inputs, ws: Workspace, params: BoosterParams | None = None) -> TrainedModels:
     """Write features, train on rows up to the cutoff, score the rows after it."""
-    params = params or JOB_PARAMS
     features = ws.write(feature_table(inp.daily), "features")
     cutoff = fm.holdout_cutoff(features)
     train = features.where(F.col("date") <= cutoff)
-    model = ws.write(fm.train_quantile_models(train, params, rows_per_shard=rows_per_shard),
-                     "quantile_models")
+    model = ws.write(fm.train_quantile_models(ws, train, params), "quantile_models")
     scores = ws.write(fm.score(model, features.where(F.col("date") > cutoff)), "holdout_scores")
     return TrainedModels(features, model, scores)
 

@@ -1,11 +1,13 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from restock.operators import booster
 from restock.operators import forecast_model as fm
-from restock.operators.features import feature_table
+from restock.operators.features import MODEL_FEATURES
 from restock.plans import forecasting as job
 from restock.plans import forecasting_sql as q
 from restock.plans.inputs import Inputs
@@ -99,3 +101,27 @@ def test_recursive_first_day_uses_feature_definitions(spark, trained):
     rows = importance.collect()
     assert len(rows) == 3 * 14 and all(x.gain >= 0 for x in rows)
     assert {x.group for x in rows} == {"identity", "lag_rolling", "calendar"}
+
+
+def test_trained_recursion_day_by_day(spark, trained):
+    """A plain loop over the days of a few products, with features from their definitions."""
+    inp, ws, run = trained
+    models = fm._models(spark.read.parquet(ws.table_path("quantile_models")))
+    tails = fm.history_tails(inp.daily).orderBy("product_id").limit(3).collect()
+    got = {(r.product_id, r.date): r for r in run.daily.where(
+        F.col("product_id").isin([t.product_id for t in tails])).collect()}
+    assert len(got) == 3 * 28
+    for tail in tails:
+        h = list(tail.history)
+        for day in pd.date_range(tail.start, periods=28):
+            features = {
+                "product_code": int(tail.product_id[1:]), "day_of_week": day.dayofweek, "week_of_year": day.week,
+                "month": day.month, "quarter": day.quarter, "is_weekend": day.dayofweek >= 5, "day_of_year": day.dayofyear,
+                "lag_7": h[-7], "lag_14": h[-14], "lag_28": h[-28],
+                "rolling_mean_7": np.mean(h[-7:]), "rolling_mean_28": np.mean(h[-28:]),
+                "rolling_std_7": np.std(h[-7:], ddof=1), "rolling_std_28": np.std(h[-28:], ddof=1)}
+            x = np.array([[float(features[f]) for f in MODEL_FEATURES]])
+            want = [max(booster.predict(models[level], x)[0], 0.0) for level in fm.LEVELS]
+            row = got[tail.product_id, day.date()]
+            assert [row.q10, row.q50, row.q90] == pytest.approx(want)
+            h.append(want[1])
