@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _L, _I = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType()
@@ -69,16 +70,30 @@ class Tables:
         raise AttributeError(table)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headed CSV export of one of the tables.
+def read_csv_table(spark: SparkSession, path: str, table: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Read a headed CSV file (or folder of them) as one of the tables.
 
-    Quotes inside values are escaped by doubling them, as spreadsheet tools
-    write them; Spark's default escape character would misread those.
+    Columns are found by their header in any order and letter case, and cast
+    to their declared types; a value that does not fit its type, or a missing
+    column that is not ``optional``, is an error.  Whole numbers may be
+    written with decimals (``12.0``), as tools without nullable integers do.
+    An empty field is null.  Values may hold line breaks, and quotes inside
+    them are escaped by doubling, as spreadsheet tools write them.  Such a
+    file cannot be split, so write large tables as many files.
     """
-    return (spark.read.schema(SCHEMAS[table])
-            .option("header", True).option("escape", '"')
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
-            .csv(path))
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    headers = {name.strip().lower(): name for name in raw.columns}
+    missing = [f.name for f in SCHEMAS[table].fields if f.name not in headers and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    def typed(field: T.StructField) -> Column:
+        value = F.nullif(F.col(f"`{headers[field.name]}`"), F.lit(""))
+        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+            value = value.cast("decimal(38,6)")
+        return value.cast(field.dataType).alias(field.name)
+
+    return raw.select(*(typed(f) for f in SCHEMAS[table].fields if f.name in headers))
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
