@@ -4,7 +4,7 @@ warehouse limit, least-cost plans, and reports on a given purchase plan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators import plan_reports as r
@@ -136,8 +136,7 @@ def lot_sizing_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.lot_sizing_cost(problems)
 
 
-def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Workspace,
-               max_iter: int = 30):
+def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Workspace):
     """Solve the capacitated plan for ``forecast``; writes the problems, the
     purchase plan, the stock plan, a one-row summary and the per-pass trace
     of capacity prices into ``ws``."""
@@ -148,7 +147,7 @@ def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Wor
     least = {row["period_t"]: float(row["least_volume_m3"]) for row in
              p.capacity_feasibility(p.net_requirements(forecast, pi.master), pi.master, capacity)
              .collect()}
-    result = p.capacitated_plan(problems, cap_m3, least, max_iter=max_iter)
+    result = p.capacitated_plan(problems, cap_m3, least)
     ws.write(result.summary(spark), "plan_summary")
     ws.write(result.trace_frame(spark), "plan_trace")
     if result.plan is None:
@@ -159,15 +158,15 @@ def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Wor
     return result, plan
 
 
-def capacitated_plan(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     max_iter: int = 30) -> DataFrame:
+def capacitated_plan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least-cost purchase and stock plan within the warehouse limit for the
     saved weekly forecast.  One row per planned product and period: the
-    chosen supplier (null when nothing is bought), units and order cost,
+    chosen supplier (null when nothing is bought, several joined by commas
+    where one may not deliver enough), units and order cost,
     ending stock, shortfall, and the plan's status."""
     pi = PlanInputs(spark, base_dir)
     ws = Workspace(spark, out_dir, "capacitated-plan")
-    result, plan = solve_plan(spark, pi, pi.forecast, ws, max_iter)
+    result, plan = solve_plan(spark, pi, pi.forecast, ws)
     return plan_view(spark, result, plan)
 
 
@@ -177,40 +176,40 @@ def plan_view(spark: SparkSession, result, plan: DataFrame | None) -> DataFrame:
     if plan is None:
         return spark.createDataFrame([], schema).unionByName(
             spark.createDataFrame([(None, None, None, None, None, None, None, result.status)], schema))
-    bought = F.col("supplier_id").isNotNull() & (F.col("units") > 1e-4)
+    lines = F.filter("lines", lambda line: line.units > 1e-4)
+
+    def total(value) -> Column:
+        return F.round(F.aggregate(lines, F.lit(0.0), lambda so_far, line: so_far + value(line)), 2)
+
     return plan.select(
         "product_id", "period_t",
-        F.when(bought, F.col("supplier_id")).alias("supplier_id"),
-        F.when(bought, F.round("units", 2)).otherwise(0.0).alias("units"),
-        F.when(bought, F.round((F.col("buy_cost_per_unit") + F.col("var_cost_per_unit"))
-                               * F.col("units"), 2)).otherwise(0.0).alias("order_cost"),
+        F.when(F.size(lines) > 0, F.array_join(lines.supplier_id, ",")).alias("supplier_id"),
+        total(lambda line: line.units).alias("units"),
+        total(lambda line: (line.buy_cost_per_unit + line.var_cost_per_unit) * line.units).alias("order_cost"),
         "ending_stock", F.round("shortfall", 4).alias("stockout"),
         F.lit(result.status).alias("status"))
 
 
-def plan_vs_review(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                   max_iter: int = 30) -> DataFrame:
+def plan_vs_review(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Solve the capacitated plan for the saved forecast and compare it with
     the plan under review, per product and period: units, order cost, ending
     stock and shortfall of both plans and their differences.  Writes the new
     plan and the comparison."""
     pi = PlanInputs(spark, base_dir)
     ws = Workspace(spark, out_dir, "plan-vs-review")
-    result, plan = solve_plan(spark, pi, pi.forecast, ws, max_iter)
+    result, plan = solve_plan(spark, pi, pi.forecast, ws)
     new_plan = ws.write(plan_view(spark, result, plan).where(F.col("product_id").isNotNull()),
                         "new_plan")
     return ws.write(r.plan_comparison(new_plan, pi.orders, pi.stock), "plan_vs_review")
 
 
-def lagrangian_trace(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     max_iter: int = 30) -> DataFrame:
+def lagrangian_trace(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Solve the capacitated plan for the saved forecast and return how it got
-    there: per pass and period, the capacity price, the stored volume against
-    the limit, the pass's cost, and the best lower bound and best feasible
-    cost so far.  The last pass's bound and feasible cost give the reported
-    gap, so the trace shows whether the prices converged or the pass limit
-    ended the search."""
+    there: per set of prices tried and period, the capacity price, the stored
+    volume against the limit, the plan's cost, and the best lower bound and best
+    feasible cost so far.  The last row's bound and feasible cost give the
+    reported gap."""
     pi = PlanInputs(spark, base_dir)
     ws = Workspace(spark, out_dir, "lagrangian-trace")
-    solve_plan(spark, pi, pi.forecast, ws, max_iter)
+    solve_plan(spark, pi, pi.forecast, ws)
     return spark.read.parquet(ws.table_path("plan_trace"))

@@ -63,8 +63,7 @@ def kpi_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
                               fi.raw.weekly_forecast, fi.mape, fi.master, fi.raw.suppliers)
 
 
-def planning_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                 max_iter: int = 30) -> DataFrame:
+def planning_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end planning: clean inputs, forecast demand and safety stock,
     solve the capacitated plan, and write orders, stock and the KPI report.
 
@@ -77,7 +76,7 @@ def planning_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     ws.write(pi.master, "products")
     ws.write(pi.offers, "offers")
     run = run_forecast(pi, ws)
-    result, plan = solve_plan(spark, pi, run.weekly, ws, max_iter)
+    result, plan = solve_plan(spark, pi, run.weekly, ws)
     view = plan_view(spark, result, plan)
     if plan is None:
         return view
