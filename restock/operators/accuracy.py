@@ -55,6 +55,20 @@ def product_mape(scores: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
+def forecast_monitor(scores: DataFrame, threshold: float = 0.30) -> DataFrame:
+    """Size and direction of the median forecast's error per product.
+
+    ``bias`` is Σ (q50 − demand) / Σ demand, null without demand; ``mape`` as
+    in ``product_mape``, null without a day with demand; ``alert`` marks a mape
+    above ``threshold``.
+    """
+    d = F.col("demand").cast("double")
+    rows = scores.groupBy("product_id").agg(
+        F.count("*").alias("n_days"), (F.sum(F.col("q50") - d) / F.nullif(F.sum(d), F.lit(0.0))).alias("bias"),
+        F.avg(F.when(d > 0, F.abs(d - F.col("q50")) / d)).alias("mape"))
+    return rows.withColumn("alert", F.coalesce(F.col("mape") > threshold, F.lit(False)))
+
+
 def weekly_errors(scores: DataFrame) -> DataFrame:
     """Actual and predicted (Σ q50) demand and their signed difference per
     product and Monday-to-Sunday week; partial weeks count."""

@@ -3,6 +3,8 @@ a weekly forecast against its rules and against another forecast."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ def horizon_days(daily_quantiles: DataFrame, last_day, n_days: int = 28) -> Data
             .withColumn("period_t", (F.floor(F.datediff("date", start) / 7) + 1).cast("int")))
 
 
-def weekly_rollup(horizon: DataFrame, spread_z: float = SPREAD_Z) -> DataFrame:
+def weekly_rollup(horizon: DataFrame, spread_z: float = SPREAD_Z,
+                  keys: Sequence[str] = ("product_id", "period_t")) -> DataFrame:
     """demand_hat = max(Σ q50, 0) and sigma = max(√Σ σ², 0.01) per product and
     period, with daily σ = (q90 − q10) / (2 z); crossed quantiles give a negative
     σ whose square is used as is."""
     sd = (F.col("q90") - F.col("q10")) / (2 * spread_z)
-    return horizon.groupBy("product_id", "period_t").agg(
+    return horizon.groupBy(*keys).agg(
         F.greatest(F.sum("q50"), F.lit(0.0)).alias("demand_hat"),
         F.greatest(F.sqrt(F.sum(sd * sd)), F.lit(SIGMA_FLOOR)).alias("sigma"),
         F.count(F.lit(1)).alias("n_days"))

@@ -63,6 +63,12 @@ FROM scores GROUP BY product_id
 
 PRODUCT_MAPE_SQL = ACCURACY_CTES + "SELECT * FROM mape"
 
+FORECAST_MONITOR_SQL = ACCURACY_CTES + """
+SELECT product_id, count(*) AS n_days, sum(q50 - demand) / nullif(sum(demand), 0) AS bias,
+       avg(abs(demand - q50) / demand) FILTER (WHERE demand > 0) AS mape, coalesce(mape > 0.30, false) AS alert
+FROM scores GROUP BY product_id
+"""
+
 WEEKLY_ERRORS_SQL = ACCURACY_CTES + "SELECT * FROM errors"
 
 EMPIRICAL_SIGMA_SQL = ACCURACY_CTES + "SELECT * FROM emp"

@@ -10,7 +10,10 @@ executor.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +82,41 @@ def feature_importance(spark: SparkSession, base_dir: str, out_dir: str | None =
     return fm.feature_importance(trained.model)
 
 
+def rolling_origin_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            params: BoosterParams | None = None, days_back: tuple[int, ...] = (84, 56, 28),
+                            n_days: int = 28) -> DataFrame:
+    """Errors of the recursive forecast that planning uses, made at several past dates.
+
+    At each origin, ``days_back`` before the last day, models learn from the
+    feature rows up to it and forecast the next ``n_days``, each day's median
+    feeding the next day's features.  Returns actual and forecast demand per
+    origin, product and 7-day period, and writes the models and daily forecasts
+    of each origin.  Origins before the first feature row are left out.
+    """
+    inp = Inputs(spark, base_dir)
+    ws = Workspace(spark, out_dir, "backtest")
+    features = ws.write(feature_table(inp.daily), "features")
+    last_day = inp.daily.agg(F.max("date")).first()[0]
+
+    def forecast(origin: dt.date) -> DataFrame | None:
+        until = F.col("date") <= F.lit(origin)
+        if features.where(until).isEmpty():
+            return None
+        own = Workspace(spark, ws.path, f"origin-{origin}")
+        model = own.write(fm.train_quantile_models(own, features.where(until), params), "quantile_models")
+        daily = own.write(fm.recursive_forecast(model, fm.history_tails(inp.daily.where(until)), n_days), "daily_forecast")
+        return daily.join(inp.daily, ["product_id", "date"]).withColumn("origin", F.lit(origin))
+
+    # each training is many short passes, so those of different origins fill one another's gaps
+    with ThreadPoolExecutor(len(days_back)) as pool:
+        made = list(pool.map(forecast, [last_day - dt.timedelta(days=back) for back in days_back]))
+    days = reduce(DataFrame.unionByName, [daily for daily in made if daily is not None])
+    key = ["origin", "product_id", "period_t"]
+    actual = days.groupBy(*key).agg(F.sum("demand").alias("actual"))
+    return ws.write(actual.join(s.weekly_rollup(days, keys=key), key).select(
+        *key, "actual", "demand_hat", "sigma", (F.col("actual") - F.col("demand_hat")).alias("error")), "backtest")
+
+
 @dataclass
 class ForecastRun:
     weekly: DataFrame         # product_id, period_t, demand_hat, sigma, safety_stock

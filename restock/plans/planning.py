@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from restock.operators import plan_reports as r
 from restock.operators import planning as p
+from restock.operators import stress
 from restock.plans.inputs import Inputs
 from restock.session import Workspace
 
@@ -108,6 +109,13 @@ def plan_feasibility(spark: SparkSession, base_dir: str) -> DataFrame:
                               pi.capacity(), p.line_cap(pi.forecast))
 
 
+def plan_stress_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance and size of lost sales if the plan under review meets demand as
+    uncertain as the forecast says."""
+    pi = PlanInputs(spark, base_dir)
+    return stress.plan_stress_test(pi.orders, pi.forecast, pi.master)
+
+
 # ------------------------------------------------------------ planning
 
 def order_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,13 +116,13 @@ def daily_sums(reports: DataFrame, products: DataFrame) -> DataFrame:
     return sums.join(known_products(products), "product_id", "left_semi")
 
 
-def zero_fill(sums: DataFrame) -> DataFrame:
-    """Every day from each product's first day to the last day over all
-    products, with 0 where no report was kept."""
+def zero_fill(sums: DataFrame, step_days: int = 1) -> DataFrame:
+    """Every day (or every ``step_days``) from each product's first day to the
+    last day over all products, with 0 where no report was kept."""
     last_day = sums.agg(F.max("date")).scalar()
     spans = sums.groupBy("product_id").agg(F.min("date").alias("first_day"))
     spine = spans.select("product_id",
-                         F.explode(F.sequence("first_day", last_day)).alias("date"))
+                         F.explode(F.sequence("first_day", last_day, F.make_dt_interval(F.lit(step_days)))).alias("date"))
     return (spine.join(sums, ["product_id", "date"], "left")
             .select("product_id", "date",
                     F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand")))

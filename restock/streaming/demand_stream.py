@@ -1,134 +1,148 @@
-"""Incremental demand ingestion with Structured Streaming.
-
-Sales reports arrive in ``recorded_at`` order, in batches of any size, and a
-later report for the same product, location and day replaces the earlier one.
-Two queries share the source:
-
-* the *upsert* query is a streaming aggregation keyed by (product, day,
-  location) whose state, in Spark's fault-tolerant state store, is the
-  greatest (recorded_at, demand) seen so far.  In update mode each
-  micro-batch emits only the keys whose latest report changed, and
-  ``foreachBatch`` appends them, tagged with the batch id, to a change log;
-* the *quarantine* query sets aside unknown ids and null demand with the
-  exactly-once Parquet file sink.
-
-No watermark is set, so a report that arrives late still finds its key's
-state and corrects it.  Restarting from the checkpoints resumes after the
-last committed batch; a batch that is replayed appends the same rows again,
-which the compaction (greatest report per key) absorbs, so no report is lost
-or counted twice.  The daily and weekly tables are the compacted log, summed
-over locations and filled with zero days from each product's first day to
-the last day seen.
+"""Demand tables kept current while sales reports stream in.
+
+Sales reports arrive in batches of any size, and a later report for the same
+product, location and day replaces the earlier one.  Every batch
+
+* sets aside unknown ids and null demand,
+* appends its newest report per product, day and location to a change log,
+* and writes new totals for the days (and weeks) that it touches, from the
+  log's months that hold them, so a correction replaces what the old report
+  had added.  Other days are not read or written.
+
+The log is the only state.  It lies in the shared folder and not in the
+memory of executors, and no watermark drops late reports.  Readers take the
+newest total of each day.  A batch that is run again after a restart appends
+the same rows under the same batch id, which changes no result.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from restock.functions.columns import normalized_id, week_start
+from restock.operators.accuracy import forecast_monitor
 from restock.sources.cleaning import REPORT_KEY, known_products, latest_by_key, zero_fill
 from restock.sources.tables import SCHEMAS
 
-
-def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw reports as a stream from a folder, or a path pattern, of Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS["demand_history"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def usable_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
-    return (reports.withColumn("product_id", normalized_id("product_id"))
-            .where(F.col("demand").isNotNull())
-            .join(known_products(products), "product_id", "left_semi"))
-
-
-def rejected_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
-    norm = reports.withColumn("product_id", normalized_id("product_id"))
-    flagged = norm.join(known_products(products).withColumn("_known", F.lit(True)),
-                        "product_id", "left")
-    return (flagged.where(F.col("_known").isNull() | F.col("demand").isNull())
-            .withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown_product"))
-                        .otherwise(F.lit("null_demand")))
-            .drop("_known"))
+#: Tables below the root folder, each with one subfolder for each batch.
+TABLES = {
+    "changes": "product_id string, date date, location_id bigint, recorded_at timestamp, demand bigint",
+    "daily": "product_id string, date date, demand bigint",
+    "weekly": "product_id string, week date, demand bigint",
+    "spans": "product_id string, first_day date, last_day date",
+    "monitor": "product_id string, n_days bigint, bias double, mape double, alert boolean",
+}
 
 
-@dataclass
-class StreamPaths:
-    """Change log, quarantine and checkpoint folders of one incremental table."""
+class DemandStream:
+    """The tables below ``root`` that a stream of reports keeps current.
 
-    root: str
-
-    @property
-    def changes(self) -> str:
-        return os.path.join(self.root, "changes")
-
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
-    def checkpoint(self, name: str) -> str:
-        return os.path.join(self.root, "_checkpoints", name)
-
-
-def start_ingest(spark: SparkSession, source: str, products: DataFrame, paths: StreamPaths,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the upsert and quarantine queries; returns both handles.
-
-    With ``available_now`` the queries process what is there, in as many
-    batches as the source limit asks, and stop; otherwise they run every few
-    seconds until stopped.
+    With ``forecasts`` (daily quantiles), the error of the median forecast per
+    product is kept, too.
     """
-    reports = report_stream(spark, source, max_files_per_trigger)
-    latest = latest_by_key(usable_reports(reports, products).groupBy(*REPORT_KEY))
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*REPORT_KEY, "recorded_at", "demand",
-                      F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").parquet(paths.changes))
-
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-
-    upserts = trigger(latest.writeStream.outputMode("update").foreachBatch(append_changes)
-                      .option("checkpointLocation", paths.checkpoint("upserts"))).start()
-    quarantine = trigger(rejected_reports(reports, products).writeStream.format("parquet")
-                         .option("path", paths.quarantine).outputMode("append")
-                         .option("checkpointLocation", paths.checkpoint("quarantine"))).start()
-    return upserts, quarantine
-
-
-def current_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The latest report per product, day and location from the change log."""
-    log = spark.read.parquet(paths.changes)
-    return latest_by_key(log.groupBy(*REPORT_KEY)).select(*REPORT_KEY, "recorded_at", "demand")
-
-
-def daily_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The daily demand table: Σ over locations, zero-filled."""
-    sums = (current_reports(spark, paths).groupBy("product_id", "date")
-            .agg(F.sum("demand").alias("demand")))
-    return zero_fill(sums)
-
-
-def weekly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Σ daily demand per product and Monday-to-Sunday week."""
-    return (daily_table(spark, paths)
-            .groupBy("product_id", week_start("date").alias("week"))
-            .agg(F.sum("demand").cast("bigint").alias("demand")))
-
-
-def run_ingest(spark: SparkSession, source: str, products: DataFrame, root: str,
-               grain: str = "day", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all reports available under ``source`` incrementally (resuming
-    from the checkpoints under ``root``) and return the current daily or
-    weekly table."""
-    paths = StreamPaths(root)
-    for q in start_ingest(spark, source, products, paths, max_files_per_trigger):
-        q.awaitTermination()
-    return daily_table(spark, paths) if grain == "day" else weekly_table(spark, paths)
+
+    def __init__(self, spark: SparkSession, root: str, products: DataFrame, forecasts: DataFrame | None = None):
+        self.spark, self.root, self.products, self.forecasts = spark, root, products, forecasts
+
+    def _append(self, rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> None:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(f"{self.root}/{table}/batch_id={batch_id}")
+
+    def _read(self, table: str) -> DataFrame:
+        partitions = "batch_id bigint" + (", month date" if table == "changes" else "")
+        return self.spark.read.schema(f"{TABLES[table]}, {partitions}").parquet(f"{self.root}/{table}")
+
+    def _newest(self, table: str, *key: str, value: str = "demand") -> DataFrame:
+        return self._read(table).groupBy(*key).agg(F.max_by(value, "batch_id").alias(value))
+
+    def _set_aside(self, reports: DataFrame, batch_id: int) -> None:
+        """Write reports that cannot be used; of a batch run again, the last ``attempt`` counts."""
+        unknown = reports.select("product_id").distinct().join(known_products(self.products), "product_id", "left_anti")
+        rejected = reports.join(unknown.withColumn("unknown", F.lit(True)), "product_id", "left").where(
+            "unknown or demand is null")
+        reason = F.when(F.col("unknown"), "unknown_product").otherwise("null_demand")
+        rejected.withColumn("reason", reason).drop("unknown").write.parquet(
+            f"{self.root}/quarantine/batch_id={batch_id}/attempt={time.time_ns()}")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring all tables up to date with one batch of raw reports."""
+        reports = batch.withColumn("product_id", normalized_id("product_id")).persist()
+        self._set_aside(reports, batch_id)
+        newest = latest_by_key(reports.where("demand is not null").groupBy(*REPORT_KEY)).join(
+            known_products(self.products), "product_id", "left_semi")
+        self._append(newest.select(*REPORT_KEY, "recorded_at", "demand", F.trunc("date", "month").alias("month")),
+                     "changes", batch_id, "month")
+        reports.unpersist()
+
+        log = self._read("changes")
+        own = log.where(F.col("batch_id") == batch_id)
+        months = [row.month for row in own.select("month").distinct().collect()]
+        days = own.select("product_id", "date").distinct()
+        current = latest_by_key(log.where(F.col("month").isin(months)).join(
+            days, ["product_id", "date"], "left_semi").groupBy(*REPORT_KEY))
+        self._append(current.groupBy("product_id", "date").agg(F.sum("demand").alias("demand")), "daily", batch_id)
+        self._append(own.groupBy("product_id").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")),
+                     "spans", batch_id)
+
+        weeks = days.select("product_id", week_start("date").alias("week")).distinct()
+        in_weeks = reduce(lambda a, b: a | b, (F.trunc(day, "month").isin(months) for day in (
+            week_start("date"), F.date_add(week_start("date"), 6))))
+        self._append(self._newest("daily", "product_id", "date").where(in_weeks).groupBy(
+            "product_id", week_start("date").alias("week")).agg(F.sum("demand").alias("demand")).join(
+            weeks, ["product_id", "week"], "left_semi"), "weekly", batch_id)
+        if self.forecasts is not None:
+            self._append(self._monitor(), "monitor", batch_id)
+
+    def _monitor(self) -> DataFrame:
+        """Error of the median forecast over the last three months, which alone are read."""
+        spans = self._read("spans").groupBy("product_id").agg(F.min("first_day").alias("first_day"))
+        last_day = self._read("spans").agg(F.max("last_day")).first()[0]
+        recent = (F.col("date") > F.add_months(F.lit(last_day), -3)) & (F.col("date") <= F.lit(last_day))
+        demand = self._read("daily").where(recent).groupBy("product_id", "date").agg(
+            F.max_by("demand", "batch_id").alias("demand"))
+        scores = self.forecasts.where(recent).join(spans, "product_id").where("date >= first_day").join(
+            demand, ["product_id", "date"], "left").withColumn("demand", F.coalesce("demand", F.lit(0)))
+        return forecast_monitor(scores)
+
+    def start(self, source: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Follow the Parquet files of ``source``, a folder or path pattern, resuming after the last finished batch.
+
+        With ``available_now`` the query processes what is there and stops;
+        otherwise it looks for new files every few seconds until stopped.
+        """
+        for table in ("daily", "weekly", "spans", "monitor"):          # so that they can be read before the first report
+            self._append(self.spark.createDataFrame([], TABLES[table]), table, -1)
+        reader = self.spark.readStream.schema(SCHEMAS["demand_history"])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        writer = reader.parquet(source).writeStream.foreachBatch(self.update).option(
+            "checkpointLocation", f"{self.root}/_checkpoint")
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+
+    def daily(self) -> DataFrame:
+        """Demand per product and day, 0 for days without a report since the product's first."""
+        return zero_fill(self._newest("daily", "product_id", "date"))
+
+    def weekly(self) -> DataFrame:
+        """Demand per product and Monday-to-Sunday week, 0 for weeks without a report since the product's first."""
+        sums = self._newest("weekly", "product_id", "week").withColumnRenamed("week", "date")
+        return zero_fill(sums, step_days=7).withColumnRenamed("date", "week")
+
+    def monitor(self) -> DataFrame:
+        """Error of the median forecast per product as of the last batch."""
+        columns = ["n_days", "bias", "mape", "alert"]
+        newest = self._read("monitor").withColumn("row", F.struct(*columns))
+        return newest.groupBy("product_id").agg(F.max_by("row", "batch_id").alias("row")).select(
+            "product_id", *(f"row.{c}" for c in columns))
+
+
+def run_ingest(spark: SparkSession, source: str, products: DataFrame, root: str, grain: str = "day",
+               max_files_per_trigger: int | None = None, forecasts: DataFrame | None = None) -> DataFrame:
+    """Process all new reports of ``source`` and return the current table: by ``day`` or ``week``, or ``monitor``."""
+    stream = DemandStream(spark, root, products, forecasts)
+    stream.start(source, max_files_per_trigger).awaitTermination()
+    return {"day": stream.daily, "week": stream.weekly, "monitor": stream.monitor}[grain]()

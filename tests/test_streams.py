@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from restock.functions.columns import week_start
 from restock.plans import streams
+from restock.plans.accuracy_sql import FORECAST_MONITOR_SQL
 from restock.plans.inputs import Inputs
-from restock.streaming.demand_stream import run_ingest
+from restock.streaming.demand_stream import DemandStream, run_ingest
+from tests.oracle import compare, duck
 
 
 def _split(src: str, dest: str, parts: int) -> list[str]:
@@ -69,3 +71,38 @@ def test_stream_reads_a_folder_table(spark, data_root, tmp_path):
         spark.read.parquet(f"{base}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     got, want = streams.demand_ingest_stream(spark, str(tmp_path)), Inputs(spark, base).daily
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_monitor_after_restarts_and_repeated_batches(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    inp = Inputs(spark, base)
+    staged, live = tmp_path / "all", tmp_path / "live"
+    staged.mkdir()
+    live.mkdir()
+    _split(os.path.join(base, "demand_history.parquet"), str(staged), 3)
+    root = str(tmp_path / "stream")
+    given = dict(root=root, products=inp.raw.products, forecasts=inp.raw.quantile_forecasts)
+    for name in sorted(os.listdir(staged)):
+        os.link(staged / name, live / name)
+        monitor = run_ingest(spark, str(live), grain="monitor", **given)
+    assert compare(monitor, duck(base), FORECAST_MONITOR_SQL) is None
+    # the last batch once more, as after a stop before its end was noted
+    stream = DemandStream(spark, **given)
+    stream.update(spark.read.parquet(str(live / name)), 2)
+    assert compare(stream.monitor(), duck(base), FORECAST_MONITOR_SQL) is None
+    assert stream.daily().exceptAll(inp.daily).isEmpty() and inp.daily.exceptAll(stream.daily()).isEmpty()
+
+
+def test_a_batch_writes_only_the_days_it_touches(spark, tmp_path):
+    columns = "date date, product_id string, location_id bigint, demand bigint, recorded_at timestamp"
+    stream = DemandStream(spark, str(tmp_path), spark.createDataFrame([("P1",)], "product_id string"))
+    first = [("2025-01-31", "P1", 1, 5, "2025-02-01"), ("2025-01-31", "P1", 2, 2, "2025-02-01"),
+             ("2025-02-01", "P1", 1, 1, "2025-02-02"), ("2025-03-03", "P1", 1, 4, "2025-03-04")]
+    correction = [("2025-01-31", " p1", 1, 7, "2025-03-05"), ("2025-01-31", "P1", 2, 9, "2025-01-31")]
+    for number, rows in enumerate((first, correction)):
+        batch = spark.createDataFrame(rows, "date string, product_id string, location_id bigint, demand bigint, at string")
+        stream.update(batch.selectExpr("date(date) date", "product_id", "location_id", "demand",
+                                       "timestamp(at) recorded_at").to(spark.createDataFrame([], columns).schema), number)
+    written = spark.read.parquet(str(tmp_path / "daily")).where("batch_id = 1").collect()
+    assert [(str(r.date), r.demand) for r in written] == [("2025-01-31", 9)]
+    assert {str(r.week): r.demand for r in stream.weekly().collect() if r.demand} == {"2025-01-27": 10, "2025-03-03": 4}
