@@ -32,7 +32,7 @@ al como con del el ella era esta fue ha las lo los más me mi muy no para pero p
 """.split())
 
 SKIPPED = frozenset("script style noscript template svg iframe object head select textarea button".split())
-CHROME = frozenset("nav footer aside form menu dialog".split())
+CHROME = frozenset("nav footer aside menu dialog".split())
 CONTENT = frozenset(("article", "main"))
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr br""".split())
@@ -57,6 +57,8 @@ CHROME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|"
     r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|footer|comments?|replies|respond|disqus|"
     r"share|sharing|social|related|recommended|widget)(?:$|[\s_-])", re.I)
+#: Names that page builders also give to the parts of an article itself.
+LAYOUT_NAME = re.compile(r"(?:^|[\s_-])(?:side|widget)(?:$|[\s_-])", re.I)
 #: The same for elements outside an article; inside, they hold its title.
 HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
@@ -83,8 +85,9 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, str] | None] = []  # element, role; None: closed before what it holds
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # element: where it stands in ``open``
         self.count = dict.fromkeys(("skip", "chrome", "named", "content", "a"), 0)
-        #: Elements that only their name marks as chrome: [the one around it, holds main or article]; first: none.
-        self.named: list[list] = [[0, False]]
+        #: Elements that only their name marks as chrome, and forms, which some pages put around everything:
+        #: [the one around it, holds main or article, part of an article by its name]; first: none.
+        self.named: list[list] = [[0, False, False]]
         self.inside = 0
         self.section = 0
         self.blocks: list[list] = []
@@ -104,10 +107,11 @@ class _Blocks(HTMLParser):
             return "content"
         if tag in CHROME or tag == "header" and not self.count["content"]:
             return "chrome"
-        if tag not in ("body", "html", "a") and any(
-                k in ("class", "id", "role") and v and (
-                    CHROME_NAME.search(v) or not self.count["content"] and HEADER_NAME.search(v)) for k, v in attrs):
-            self.named.append([self.inside, False])
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in (
+            CHROME_NAME.findall(v) + ([] if self.count["content"] else HEADER_NAME.findall(v)))]
+        if tag == "form" or names and tag not in ("body", "html", "a"):
+            layout = tag != "form" and self.count["content"] > 0 and all(map(LAYOUT_NAME.match, names))
+            self.named.append([self.inside, False, layout])
             self.inside = len(self.named) - 1
             return "named"
         return "a" if tag == "a" else ""
@@ -205,21 +209,36 @@ def _decide(n_words: int, length: int, stop_density: float | None, link_density:
         return None
     if link_density > MAX_LINK_DENSITY and not content:
         return False
-    if stop_density is None or stop_density >= MIN_STOP_DENSITY:
-        return True
-    return None if content else False
+    return True if stop_density is None or stop_density >= MIN_STOP_DENSITY else None
 
 
-def _name_depths(named: list[list], marked: bool) -> list[float]:
+def _name_depths(named: list[list], marked: bool, texts: list[tuple[int, int]]) -> list[float]:
     """How many elements named as chrome stand around a text, by the innermost of them.
 
     When the page marks an article, those that hold none are chrome for
-    certain (infinite depth).
+    certain (infinite depth).  Names of layout parts count only if those parts
+    hold less than half of the article; ``texts`` are its blocks as (innermost
+    named element, length).
     """
-    depths = [0.0]
-    for around, holds in named[1:]:
-        depths.append(depths[around] + 1 if holds or not marked else math.inf)
-    return depths
+
+    def depths(layout_counts: bool) -> list[float]:
+        found = [0.0]
+        for around, holds, layout in named[1:]:
+            own = 0 if layout and not layout_counts else 1 if holds or not marked else math.inf
+            found.append(found[around] + own)
+        return found
+
+    strict, open_ = depths(True), depths(False)
+    outside = sum(length for inner, length in texts if strict[inner] < math.inf)
+    parts = sum(length for inner, length in texts if open_[inner] < strict[inner])
+    return open_ if parts > outside else strict
+
+
+def _finished(html: str) -> str:
+    """The page without a last tag that never ends."""
+    end = html.rfind(">") + 1
+    tag = re.compile("<[a-zA-Z/!?]").search(html, end)
+    return html[:tag.start()] if tag else html
 
 
 def main_text(html: str | None) -> str:
@@ -229,35 +248,45 @@ def main_text(html: str | None) -> str:
     no text inside.  Open blocks of a section without decided blocks are
     main text in an article and not elsewhere.  An element that only its name
     marks as chrome is believed only if there is main text outside it: the
-    text is taken from where the fewest such elements stand around it.
+    text is taken from where the fewest such elements stand around it.  A long
+    block without stop words counts between two blocks of main text.  A page
+    that has short blocks only gives those that are not links.
     """
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_finished(html or ""))
     parser.close()
     found = [(" ".join(words), words, *b[1:]) for b in parser.blocks if (words := "".join(b[0]).split())]
-    depths = _name_depths(parser.named, any(content and not chrome for _, _, _, content, _, chrome, *_ in found))
+    in_article = [(named, len(text)) for text, _, _, content, _, chrome, _, named in found if content and not chrome]
+    depths = _name_depths(parser.named, bool(in_article), in_article)
     measured = [None if chrome or depths[named] == math.inf else (_length(text), _stop_density(words))
                 for text, words, *_, chrome, _, named in found]
     fit = _stop_words_fit([m for m in measured if m])
     blocks, sure = [], []
     for (text, words, linked, content, article, _, section, named), m in zip(found, measured):
         label = _decide(len(words), m[0], m[1] if fit else None, linked / len(text), content) if m else False
-        blocks.append((text, content, section, label, depths[named]))
+        unsure = label is None and not content and len(words) > SHORT_WORDS and fit
+        blocks.append((text, content, section, label, depths[named], unsure, linked))
         # short text tells where the article is, but a heading in the main element around it does not
         sure.append(label or article and label is None)
-    if any(content and label is not False for _, content, _, label, _ in blocks):
+    if any(content and label is not False for _, content, _, label, *_ in blocks):
         sure = [s for s, b in zip(sure, blocks) if b[1]]
         blocks = [b for b in blocks if b[1]]
     depth = min((b[4] for s, b in zip(sure, blocks) if s), default=0)
-    blocks = [(*b[:3], b[3] if b[4] <= depth else False) for b in blocks]
+    if not any(sure) and not any(b[1] for b in blocks):
+        short = [b for b in blocks if b[3] is None and b[6] <= MAX_LINK_DENSITY * len(b[0])]
+        return " ".join(b[0] for b in short if b[4] == min(b[4] for b in short))
+    blocks = [(*b[:3], b[3] if b[4] <= depth else False, b[5]) for b in blocks]
     decided = [i for i, b in enumerate(blocks) if b[3] is not None]
     kept, after = [], 0
-    for i, (text, content, section, label) in enumerate(blocks):
+    for i, (text, content, section, label, unsure) in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             after += 1
         if label is None:
             near = [j for j in decided[max(0, after - 1):after + 1] if blocks[j][2] == section]
-            label = blocks[min(near, key=lambda j: abs(i - j))][3] if near else content
+            if unsure:
+                label = len(near) == 2 and all(blocks[j][3] for j in near)
+            else:
+                label = blocks[min(near, key=lambda j: abs(i - j))][3] if near else content
         if label:
             kept.append(text)
     return " ".join(kept)

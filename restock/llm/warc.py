@@ -12,7 +12,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import pyarrow as pa
@@ -34,36 +36,43 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "page_id long, url string, payload_digest string, archive string, offset long, length long"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
-           revisit: bool) -> bytes:
-    """One WARC 1.1 record; a revisit has the HTTP header only."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, date: str,
+           original: tuple[int, str | None] | None = None) -> bytes:
+    """One WARC 1.1 record of a page; one with an ``original`` (page_id, URL) revisits it and has the HTTP header only."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    block = head.encode() + (b"" if revisit else payload)
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-             "WARC-Target-URI: " + " ".join((url or "").split()),
-             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response",
-             f"Content-Length: {len(block)}"]
-    if revisit:
-        lines[2:2] = [f"WARC-Profile: {_PROFILE}",
-                      f"WARC-Refers-To: <urn:page:{refers_to}>"]
+    block = head.encode() + (b"" if original else payload)
+    record_id = uuid.uuid4().urn
+    fields = {"WARC-Type": "revisit" if original else "response", "WARC-Record-ID": f"<{record_id}>", "WARC-Date": date,
+              "WARC-Target-URI": _uri(url) or record_id, "WARC-Payload-Digest": f"sha256:{digest}",
+              "Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
+    if page_id is not None:
+        fields["Page-ID"] = page_id
+    if original:
+        fields |= {"WARC-Profile": _PROFILE, "WARC-Refers-To-Date": date, "Refers-To-Page-ID": original[0]}
+        if uri := _uri(original[1]):
+            fields["WARC-Refers-To-Target-URI"] = uri
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _uri(url: str | None) -> str:
+    return "%20".join((url or "").split())
+
+
 def parse(data: bytes) -> dict:
     """The page of one record: ids, type, length and payload (None for a revisit)."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(v) if (v := fields.get(name, "")[10:-1]) else None
+    number = lambda name: int(fields[name]) if name in fields else None
     revisit = fields["WARC-Type"] == "revisit"
-    return {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"][7:],
+    return {"page_id": number("Page-ID"), "record_type": fields["WARC-Type"],
+            "refers_to": number("Refers-To-Page-ID"), "payload_digest": fields["WARC-Payload-Digest"][7:],
             "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
             "payload": None if revisit else payload}
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """Write every page into archives below ``folder`` and return the index.
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, that with
@@ -71,25 +80,28 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     repeat that page_id are stored too, as are equal payloads that have no
     page_id at all.  Null html is an empty payload.  The index must be
     written before it is used twice: each run of it writes new archives.
+    ``date`` is when the pages were fetched, such as 2025-01-31T12:00:00Z; now
+    if it is not given.
     """
+    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     hashed = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2(F.col("html"), 256))
     first = hashed.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
-        F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    linked = hashed.join(first, "digest", "left").select("page_id", "url", "html", "digest", "first_id")
+        F.min("page_id").alias("first_id"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("n")).where("n > 1").drop("n")
+    linked = hashed.join(first, "digest", "left").select("page_id", "url", "html", "digest", "first_id", "first_url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = stream = None
         offset = 0
         for batch in batches:
             rows = []
-            for page_id, url, html, digest, first_id in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, html, digest, first_id, first_url in zip(*(c.to_pylist() for c in batch.columns)):
                 if stream is None:
                     path, stream = files.create(folder, ".warc.gz")
-                revisit = first_id is not None and first_id != page_id
-                data = gzip.compress(record(page_id, url, html.encode("utf-8", "replace"), digest, first_id,
-                                            revisit), 5, mtime=0)
+                original = None if first_id is None or first_id == page_id else (first_id, first_url)
+                data = gzip.compress(record(page_id, url, html.encode("utf-8", "replace"), digest, date, original), 5,
+                                     mtime=0)
                 stream.write(data)
                 rows.append((page_id, url, digest, path, offset, len(data)))
                 offset += len(data)

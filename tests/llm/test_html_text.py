@@ -50,6 +50,27 @@ def test_names_alone_do_not_discard_the_text(html, expected):
     assert main_text(html) == expected
 
 
+ROW = "Model Width Height Depth Weight Colour Price K1 20 30 40 5 red 99"
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f'<form id="aspnetForm"><nav>Home</nav><article><h1>Title</h1><p>{PARAGRAPH}</p><form>Name</form></article></form>',
+     f"Title {PARAGRAPH}"),
+    (f'<form><p>{PARAGRAPH}</p><div class=sidebar><p>{PARAGRAPH}</p></div></form>', PARAGRAPH),
+    (f'<article><h1>Title</h1><div class="elementor-widget"><p>{PARAGRAPH}</p></div><div class="elementor-widget">'
+     f'<p>{PARAGRAPH}</p></div><div class="share">Share</div></article>', f"Title {PARAGRAPH} {PARAGRAPH}"),
+    (f'<article><h1>Title</h1><div class="side"><p>{PARAGRAPH}</p></div></article>', f"Title {PARAGRAPH}"),
+    (f'<article><h1>Title</h1><p>{PARAGRAPH}</p><div class="widget">Tags</div></article>', f"Title {PARAGRAPH}"),
+    ("<nav>Menu</nav><ul><li><a href=x>Home</a></ul><p>Hello there.</p><p>All is well.</p><footer>End</footer>",
+     "Hello there. All is well."),
+    (f"<p>{PARAGRAPH}</p><table><tr><td>{ROW}</td></tr></table><p>{PARAGRAPH}</p>", f"{PARAGRAPH} {ROW} {PARAGRAPH}"),
+    (f"<p>{PARAGRAPH}</p><table><tr><td>{ROW}</td></tr></table>", PARAGRAPH),
+    (f"<p>{PARAGRAPH} 1 < 2</p>and <a href=", f"{PARAGRAPH} 1 < 2 and"),
+])
+def test_common_layouts_keep_their_text(html, expected):
+    assert main_text(html) == expected
+
+
 @pytest.mark.parametrize("text, short", [
     ("Сегодня утром жители города собрались на площади, чтобы обсудить новый план строительства дорог и мостов.", "Да."),
     ("Dzisiaj rano mieszkańcy miasta zebrali się na placu, aby omówić nowy plan budowy dróg i mostów w okolicy.", "Tak."),
@@ -67,6 +88,11 @@ def test_time_grows_with_the_page_only():
     assert main_text(f"{page}<article>{PARAGRAPH}</article>") == PARAGRAPH
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<!--", "</p ", "<![", "<?x "])
+def test_unfinished_tags_take_no_longer_than_others(part):
+    assert main_text(f"<article>{PARAGRAPH}</article>" + part * (1_000_000 // len(part))) == PARAGRAPH
+
+
 def test_every_page_gets_a_row(spark):
     rows = [(1, "u", f"<article>{PARAGRAPH}</article>", "x")] * 2 + [(None, None, None, "x")]
     rows += [(3, "u", "<article>" + f"<p>{PARAGRAPH}</p>" * 20_000 + "</article>", "x")]

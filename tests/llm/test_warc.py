@@ -42,9 +42,25 @@ def test_near_ranges_are_read_together():
     assert list(warc.coalesced([], [])) == []
 
 
-def test_records_are_gzip_members():
-    data = gzip.compress(warc.record(1, "u", b"abc", "d", None, False))
-    assert gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+def test_archived_records_have_all_fields(spark, tmp_path):
+    rows = [(1, "http://a b", "x" * 200), (2, None, "x" * 200), (None, None, "short"), (None, "u", "short")]
+    index = warc.write_archives(pages(spark, rows), str(tmp_path), date="2025-01-31T12:00:00Z").collect()
+    seen = {}
+    for entry in index:
+        with open(entry.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(entry.offset)
+            data = gzip.decompress(archive.read(entry.length))
+        version, *lines = data.partition(b"\r\n\r\n")[0].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines) and " " not in fields["WARC-Target-URI"]
+        assert fields["WARC-Date"] == "2025-01-31T12:00:00Z" and fields["WARC-Target-URI"]
+        assert data.endswith(b"\r\n\r\n")
+        assert len(data.partition(b"\r\n\r\n")[2]) == int(fields["Content-Length"]) + 4
+        seen[fields["WARC-Record-ID"]] = fields
+    assert len(seen) == 4 and all(i.startswith("<urn:uuid:") for i in seen)
+    revisit, = (f for f in seen.values() if f["WARC-Type"] == "revisit")
+    assert revisit["WARC-Profile"].endswith("identical-payload-digest")
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://a%20b" and revisit["WARC-Refers-To-Date"]
 
 
 def test_empty_table(spark):
