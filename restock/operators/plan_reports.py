@@ -256,3 +256,27 @@ def plan_comparison(new_plan: DataFrame, orders: DataFrame, stock: DataFrame) ->
         (F.col("new_ending_stock") - F.col("review_ending_stock")).alias("ending_stock_diff"),
         "new_stockout", "review_stockout",
         (F.col("new_stockout") - F.col("review_stockout")).alias("stockout_diff"))
+
+
+def purchase_orders(lines: DataFrame, offers: DataFrame, suppliers: DataFrame, first_day: Column) -> DataFrame:
+    """Orders to send for planned ``lines``, one row per order line.
+
+    Units are rounded up to whole ones and to the offer's MOQ, at the offer's
+    current price; lines without a current offer are left out.  All lines of a
+    supplier and period form one order, with its value, whether that reaches
+    the supplier's minimum, and the day by which to send it: its period's first
+    day less the longest lead time of its lines (one week if none is known).
+    ``first_day`` is the first day of period 1.
+    """
+    key = ["supplier_id", "period_t"]
+    sent = lines.where(F.col("units") > 0).select(*PLAN_KEY, "supplier_id", "units").join(
+        offers.select("product_id", "supplier_id", "buy_cost", "moq", "lead_time_weeks"), ["product_id", "supplier_id"]).select(
+        *key, "product_id", F.greatest(F.ceil("units"), F.ceil("moq")).alias("units"), F.col("buy_cost").alias("unit_price"),
+        "lead_time_weeks")
+    orders = sent.groupBy(*key).agg(
+        F.sum(F.col("units") * F.col("unit_price")).alias("order_value"),
+        F.coalesce(F.max("lead_time_weeks"), F.lit(1)).alias("lead_time")).join(
+        suppliers.select("supplier_id", "min_order_euros"), "supplier_id").select(
+        *key, "order_value", (F.col("order_value") >= F.col("min_order_euros")).alias("accepted"),
+        F.date_add(first_day, (7 * (F.col("period_t") - 1 - F.col("lead_time"))).cast("int")).alias("send_by"))
+    return sent.drop("lead_time_weeks").join(orders, key)

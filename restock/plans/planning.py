@@ -12,6 +12,7 @@ from restock.operators import planning as p
 from restock.operators import stress
 from restock.plans.inputs import Inputs
 from restock.session import Workspace
+from restock.sources.cleaning import usable_reports
 
 
 class PlanInputs(Inputs):
@@ -109,6 +110,18 @@ def plan_feasibility(spark: SparkSession, base_dir: str) -> DataFrame:
                               pi.capacity(), p.line_cap(pi.forecast))
 
 
+def purchase_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the plan under review into orders that can be sent, checked against
+    each supplier's minimum.  Writes the orders, and apart from them the lines
+    that no current offer covers."""
+    pi = PlanInputs(spark, base_dir)
+    ws = Workspace(spark, out_dir, "purchase-orders")
+    last_day = usable_reports(pi.raw.demand_history, pi.raw.products).agg(F.max("date")).scalar()
+    offers = ws.write(pi.offers, "offers")
+    ws.write(pi.orders.where(F.col("units") > 0).join(offers, ["product_id", "supplier_id"], "left_anti"), "lines_without_offer")
+    return ws.write(r.purchase_orders(pi.orders, offers, pi.raw.suppliers, F.date_add(last_day, 1)), "purchase_orders")
+
+
 def plan_stress_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance and size of lost sales if the plan under review meets demand as
     uncertain as the forecast says."""
@@ -144,6 +157,13 @@ def lot_sizing_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.lot_sizing_cost(problems)
 
 
+def supplier_outage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the loss of each supplier would add to the cost of its products."""
+    pi = PlanInputs(spark, base_dir)
+    problems = p.planning_problems(pi.forecast, pi.offers, pi.master, pi.raw.suppliers)
+    return p.supplier_outage(problems, pi.raw.suppliers)
+
+
 def solve_plan(spark: SparkSession, pi: PlanInputs, forecast: DataFrame, ws: Workspace):
     """Solve the capacitated plan for ``forecast``; writes the problems, the
     purchase plan, the stock plan, a one-row summary and the per-pass trace

@@ -210,3 +210,16 @@ LATERAL (VALUES
     ('stockout_units', so.u), ('demand_units', so.d),
     ('stockout_rate', CASE WHEN so.d = 0 THEN 0.0 ELSE so.u / so.d END)) AS u(metric, value)
 """
+
+PURCHASE_ORDERS_SQL = CLEAN_CTES + """,
+sent AS (
+    SELECT l.supplier_id, l.period_t, l.product_id, greatest(ceil(l.units), ceil(o.moq))::BIGINT AS units,
+           o.buy_cost AS unit_price, o.lead_time_weeks
+    FROM planned_orders l JOIN offers o USING (product_id, supplier_id) WHERE l.units > 0
+)
+SELECT supplier_id, period_t, product_id, units, unit_price, sum(units * unit_price) OVER w AS order_value,
+       order_value >= min_order_euros AS accepted,
+       ((SELECT max(date) FROM sums) + 1 + 7 * (period_t - 1)::INTEGER
+        - 7 * coalesce(max(lead_time_weeks) OVER w, 1)::INTEGER)::DATE AS send_by
+FROM sent JOIN suppliers USING (supplier_id) WINDOW w AS (PARTITION BY supplier_id, period_t)
+"""

@@ -40,6 +40,11 @@ def normalized_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("product_id", normalized_id("product_id"))
 
 
+def usable_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
+    """Reports of known products with a demand."""
+    return normalized_reports(reports).where(F.col("demand").isNotNull()).join(known_products(products), "product_id", "left_semi")
+
+
 def set_aside_reports(reports: DataFrame, products: DataFrame) -> DataFrame:
     """Reports that cannot be used, with the reason: unknown id or null demand."""
     norm = normalized_reports(reports)

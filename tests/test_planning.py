@@ -21,6 +21,7 @@ CASES = [
     (job.supplier_minimums, q.SUPPLIER_MINIMUMS_SQL),
     (job.warehouse_utilization, q.WAREHOUSE_UTILIZATION_SQL),
     (job.plan_feasibility, q.PLAN_FEASIBILITY_SQL),
+    (job.purchase_orders, q.PURCHASE_ORDERS_SQL),
     (job.order_candidates, q.ORDER_CANDIDATES_SQL),
     (job.net_requirements, q.NET_REQUIREMENTS_SQL),
     (job.capacity_feasibility, q.CAPACITY_FEASIBILITY_SQL),
@@ -128,3 +129,20 @@ def test_plan_vs_review_keeps_the_review_plan_whole(spark, data_root, tmp_path):
     assert abs(got["review_units"].sum() - orders["units"].sum()) < 1e-6
     st = stock.set_index(["product_id", "period_t"]).join(have, how="left")
     assert (st["review_ending_stock"] - st["ending_stock"]).abs().max() < 1e-9
+
+
+def test_supplier_outage(spark):
+    """Two suppliers of one product, one of them also the only one of another, and one without products."""
+    from restock.operators import planning as p
+
+    periods = [(1, 10.0, 0.0), (2, 10.0, 0.0)]
+    a, b = ("A", 5.0, 0.0, 20.0, 1.0), ("B", 4.0, 2.0, 20.0, 1.0)
+    problems = spark.createDataFrame(
+        [("P1", periods, 0.0, 1.0, 100.0, 1.0, [a, b], 60.0), ("P2", periods, 0.0, 1.0, 100.0, 1.0, [b], 60.0),
+         ("P3", periods, 0.0, 1.0, 100.0, 1.0, [], 60.0)],
+        "product_id string, periods array<struct<period_t int, demand_hat double, floor double>>, initial_stock double, "
+        "holding_cost double, stockout_penalty double, unit_volume double, offers array<struct<supplier_id string, "
+        "buy_cost double, var_logistics_cost double, fixed_cost double, moq double>>, cap_m double")
+    suppliers = spark.createDataFrame([("A",), ("B",), ("C",)], "supplier_id string")
+    assert {tuple(r) for r in p.supplier_outage(problems, suppliers).collect()} == {
+        ("A", 1, 0, 20.0), ("B", 2, 1, 1850.0), ("C", 0, 0, 0.0)}
