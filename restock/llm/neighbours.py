@@ -11,6 +11,7 @@ distance.  The search ends when the k-th best distance is below r.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.llm.vectors import matrices
 from restock.session import Workspace
 
 PROJECTIONS = 80
@@ -29,7 +31,6 @@ SLACK = 2.5
 GROWTH = 1.15
 SEED = 17
 ROWS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 512
 
 
 class SortedProjections:
@@ -85,13 +86,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
         "and exists(embedding, x -> x <> 0)"))
 
 
-def _blocks(vectors: DataFrame, name: str, rows: int, count: int) -> DataFrame:
-    """Vectors gathered into blocks of about ``rows``, by a hash of id and vector."""
-    blocks = max(1, math.ceil(count / rows))
-    return vectors.groupBy(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).alias(name)).agg(
-        F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(f"{name}_vectors"))
-
-
 def nearest(vectors: DataFrame, query_every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors of every query: query_id, rank, vec_id and score (Euclidean distance).
 
@@ -100,37 +94,40 @@ def nearest(vectors: DataFrame, query_every: int = 100, k: int = 10) -> DataFram
     smaller vec_id.  Rows with a null id, or a vector that is null, empty,
     zero or holds null or non-finite components, take no part; exact repeats
     of a row count once; vectors are compared with those of equal length.
-    Queries meet the rows block by block, and each block returns its ``k``
-    best, so no task holds all vectors or all queries.
+    Rows are indexed in blocks, one task each, and all queries stream past them;
+    each block returns its ``k`` best.
     """
     ws = Workspace(vectors.sparkSession, name="neighbours")
-    usable = ws.write(_usable(vectors).distinct().withColumn("dim", F.size("embedding")), "vectors")
-    sizes = usable.groupBy("dim").agg(
-        F.count("*").alias("n"), F.count_if(F.col("vec_id") % query_every == 0).alias("q")).orderBy("dim").collect()
-    schema = "query_id long, vec_id long, score double"
+    usable = ws.write(_usable(vectors).distinct(), "vectors")
+    blocks = max(1, math.ceil(usable.count() / ROWS_PER_BLOCK))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, indexes = defaultdict(list), {}
         for batch in batches:
-            for r in range(batch.num_rows):
-                query_ids, queries, ids, rows = (batch.column(c)[r].values.to_numpy() for c in range(4))
-                queries, rows = queries.reshape(len(query_ids), -1), rows.reshape(len(ids), -1)
-                index = SortedProjections(rows)
-                for query_id, query in zip(query_ids, queries):
-                    found, away = index.search(query, k, np.flatnonzero(ids == query_id))
-                    best = np.lexsort((ids[found], away))[:k]
-                    yield pa.record_batch([pa.array(np.full(len(best), query_id)), pa.array(ids[found[best]]),
-                                           pa.array(away[best])], ["query_id", "vec_id", "score"])
-
-    found = vectors.sparkSession.createDataFrame([], schema)
-    for dim, n, q in sizes:
-        own = usable.where(F.col("dim") == dim)
-        rows = _blocks(own, "rows", ROWS_PER_BLOCK, n)
-        queries = _blocks(own.where(F.col("vec_id") % query_every == 0), "queries", QUERIES_PER_BLOCK, q)
-        last = max(1, math.ceil(n / ROWS_PER_BLOCK)) - 1
-        pairs = queries.withColumn("rows", F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<long>"))).join(
-            rows, "rows").select("queries_ids", "queries_vectors", "rows_ids", "rows_vectors")
-        found = found.union(pairs.repartition(max(1, math.ceil(q / QUERIES_PER_BLOCK)) * (last + 1)).mapInArrow(
-            search, schema))
+            ids, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "asks"))
+            for at, matrix in matrices(batch.column("embedding")):
+                length, own = matrix.shape[1], asks[at]
+                if not own.all():
+                    held[length].append((ids[at[~own]], matrix[~own]))
+                if own.any() and length in held:
+                    # the block's rows come before all queries, so they are complete now
+                    rows, values = (np.concatenate(part) for part in zip(*held.pop(length)))
+                    indexes[length] = rows, SortedProjections(values)
+                if length not in indexes:
+                    continue
+                rows, index = indexes[length]
+                for query_id, query in zip(ids[at[own]], matrix[own]):
+                    found, away = index.search(query, k, np.flatnonzero(rows == query_id))
+                    best = np.lexsort((rows[found], away))[:k]
+                    yield pa.record_batch([np.full(len(best), query_id), rows[found[best]], away[best]],
+                                          ["query_id", "vec_id", "score"])
+
+    candidates = usable.select("vec_id", "embedding", F.lit(False).alias("asks"), F.pmod(
+        F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"))
+    queries = usable.where(F.col("vec_id") % query_every == 0).select(
+        "vec_id", "embedding", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    found = candidates.union(queries).repartitionById(blocks, "block").sortWithinPartitions("asks").mapInArrow(
+        search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return ws.write(found, "found").distinct().withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
