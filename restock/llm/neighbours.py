@@ -29,6 +29,7 @@ WIDTH = 0.9
 #: Standard deviations below that average at which the threshold lies.
 SLACK = 2.5
 GROWTH = 1.15
+RADII = 12
 SEED = 17
 ROWS_PER_BLOCK = 16_384
 
@@ -40,7 +41,7 @@ class SortedProjections:
         self.vectors = vectors
         self.axes = np.random.default_rng(SEED).standard_normal((PROJECTIONS, vectors.shape[1]))
         values = self.axes @ vectors.T
-        self.order = np.argsort(values, axis=1, kind="stable").astype(np.int32)
+        self.order = np.argsort(values, axis=1, kind="stable")
         self.sorted = np.take_along_axis(values, self.order, axis=1)
         spread = vectors - vectors.mean(axis=0)
         self.first_radius = 0.3 * math.sqrt(2 * float((spread ** 2).sum(axis=1).mean())) or 1.0
@@ -51,28 +52,30 @@ class SortedProjections:
         """Rows and distances of all verified vectors, the ``k`` nearest among them, without rows ``skip``."""
         n = len(self.vectors)
         centre = self.axes @ query
-        counts = np.zeros(n, np.int16)
+        counts = np.zeros(n, np.int64)
         checked = np.zeros(n, bool)
         checked[skip] = True
         rows, distances = np.zeros(0, np.int64), np.zeros(0)
         low = high = [int(np.searchsorted(s, c)) for s, c in zip(self.sorted, centre)]
         radius = self.first_radius
         while not checked.all():
-            wide = WIDTH * radius
-            new_low = [int(np.searchsorted(s, c - wide)) for s, c in zip(self.sorted, centre)]
-            new_high = [int(np.searchsorted(s, c + wide, "right")) for s, c in zip(self.sorted, centre)]
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high):
-                counts[order[min(a, b):b]] += 1
-                counts[order[c:max(c, d)]] += 1
-            low, high = [min(a, b) for a, b in zip(new_low, low)], [max(c, d) for c, d in zip(high, new_high)]
-            fresh = np.flatnonzero((counts >= self.threshold) & ~checked)
-            if len(fresh):
-                checked[fresh] = True
-                rows = np.concatenate([rows, fresh])
-                away = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
-                distances = np.concatenate([distances, away])
-            if len(rows) >= k and np.partition(distances, k - 1)[k - 1] <= radius:
-                break
+            # the windows of several radii are looked up at once
+            radii = radius * GROWTH ** np.arange(RADII)
+            lows = np.stack([s.searchsorted(c - WIDTH * radii) for s, c in zip(self.sorted, centre)], axis=1).tolist()
+            highs = np.stack([s.searchsorted(c + WIDTH * radii, "right") for s, c in zip(self.sorted, centre)], axis=1).tolist()
+            for radius, new_low, new_high in zip(radii.tolist(), lows, highs):
+                entered = [o[a:b] for o, a, b in zip(self.order, new_low, low)]
+                entered += [o[a:b] for o, a, b in zip(self.order, high, new_high)]
+                counts += np.bincount(np.concatenate(entered), minlength=n)
+                low, high = new_low, new_high
+                fresh = np.flatnonzero((counts >= self.threshold) & ~checked)
+                if len(fresh):
+                    checked[fresh] = True
+                    rows = np.concatenate([rows, fresh])
+                    away = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
+                    distances = np.concatenate([distances, away])
+                if len(rows) >= k and np.partition(distances, k - 1)[k - 1] <= radius or checked.all():
+                    return rows, distances
             radius *= GROWTH
         return rows, distances
 
