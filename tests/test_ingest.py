@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from restock.plans import ingest
 from restock.plans import ingest_sql as q
+from restock.sources import cleaning as c
 from tests.oracle import compare, duck
 
 CASES = [
@@ -31,7 +33,6 @@ def test_latest_report_key_against_brute_force(spark):
     the pairs: ties at one instant, extreme demands and times before 1970."""
     import datetime as dt
 
-    from restock.sources import cleaning as c
 
     t = dt.datetime
     # Made-up reports for the test; each key (product, date, location) is a case.
@@ -60,3 +61,12 @@ def test_latest_report_key_against_brute_force(spark):
         best[key] = max(best.get(key, (rec, demand)), (rec, demand))
     want = sorted((k[0], k[1], k[2], v[0], v[1]) for k, v in best.items())
     assert got == want
+
+
+def test_zero_fill_needs_no_join(spark):
+    kept = spark.createDataFrame([("A", "2025-01-01", 4), ("A", "2025-01-04", None), ("B", "2025-01-05", 2)],
+                                 "product_id string, date string, demand bigint").withColumn("date", F.to_date("date"))
+    filled = c.zero_fill(kept)
+    assert "Join" not in filled._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.product_id, r.date.day, r.demand) for r in filled.collect()) == [
+        ("A", 1, 4), ("A", 2, 0), ("A", 3, 0), ("A", 4, 0), ("A", 5, 0), ("B", 5, 2)]
