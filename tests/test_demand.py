@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock.operators import demand_views as v
+from restock.operators import features as f
 from restock.operators.features import feature_table
 from restock.plans import demand
 from restock.plans import demand_sql as q
@@ -76,3 +77,15 @@ def test_box_rank_is_distributed_and_exact(spark):
     for rs in by_cat.values():
         rs.sort(key=lambda r: (r.median, r.product_id))
         assert [r.median_rank for r in rs] == list(range(1, len(rs) + 1))
+
+
+def test_histograms_compute_the_features_once_more_only(spark):
+    days = spark.sql("select 'P1' product_id, explode(sequence(date'2025-01-01', date'2025-03-01')) date, 3L demand")
+    features = feature_table(days)
+    made = f.feature_histograms(features, spark.sql("select 'P1' product_id, 'industrial' category"))
+
+    def windows(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    assert 0 < windows(made) <= windows(features)
+    assert made.where("feature = 'month'").agg(F.sum("n")).first()[0] == features.count()
