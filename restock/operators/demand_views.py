@@ -3,6 +3,8 @@ seasonality profiles and approximate portfolio statistics."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,14 +77,24 @@ def approx_weekly_quartiles(weekly: DataFrame, accuracy: int = 10_000) -> DataFr
                     F.col("q")[2].alias("p75"), F.col("n_weeks").cast("bigint")))
 
 
+#: A sketch takes 13 KB at the default accuracy, so the sketches of a task take 65 MB.
+SKETCHES_PER_TASK = 5_000
+
+
 def approx_active_locations(reports: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct selling locations per known product (HyperLogLog++),
-    with the exact number of usable reports.  Sketches merge map-side, so a
-    product holding many reports does not overload one task."""
+    with the exact number of usable reports.
+
+    Reports are first reduced to one row per product and location, so a product
+    holding many reports does not overload one task.  Each task then sketches
+    its own share of the products: sketching before that shuffle would hold a
+    sketch of nearly every product in every task.
+    """
     usable = (reports.where(F.col("demand").isNotNull())
               .select(normalized_id("product_id").alias("product_id"), "location_id"))
-    per_id = usable.groupBy("product_id").agg(
+    per_location = usable.groupBy("product_id", "location_id").agg(F.count(F.lit(1)).alias("n_rows")).join(
+        products.select("product_id").distinct(), "product_id", "left_semi")
+    tasks = max(reports.sparkSession.sparkContext.defaultParallelism, math.ceil(products.count() / SKETCHES_PER_TASK))
+    return per_location.repartition(tasks, "product_id").groupBy("product_id").agg(
         F.approx_count_distinct("location_id", rsd).cast("bigint").alias("n_locations"),
-        F.count(F.lit(1)).alias("n_rows"))
-    # Aggregate first, then drop unknown ids: the join sees one row per id.
-    return per_id.join(products.select("product_id").distinct(), "product_id", "left_semi")
+        F.sum("n_rows").alias("n_rows"))

@@ -89,3 +89,11 @@ def test_histograms_compute_the_features_once_more_only(spark):
 
     assert 0 < windows(made) <= windows(features)
     assert made.where("feature = 'month'").agg(F.sum("n")).first()[0] == features.count()
+
+
+def test_each_task_sketches_its_own_products(spark):
+    reports = spark.sql("select concat('p', id % 3) product_id, id % 7 location_id, 1L demand from range(210)")
+    found = v.approx_active_locations(reports, spark.sql("select explode(array('P0', 'P1')) product_id"))
+    plan = found._jdf.queryExecution().executedPlan().toString()      # the last step comes first
+    assert "approx_count_distinct" not in plan[plan.index("REPARTITION_BY_NUM"):]
+    assert sorted(map(tuple, found.collect())) == [("P0", 7, 70), ("P1", 7, 70)]
