@@ -61,18 +61,24 @@ class DemandStream:
 
     def _set_aside(self, reports: DataFrame, batch_id: int) -> None:
         """Write reports that cannot be used; of a batch run again, the last ``attempt`` counts."""
-        unknown = reports.select("product_id").distinct().join(known_products(self.products), "product_id", "left_anti")
+        # kept, so that their number is known before the join: if they are few, the reports need no shuffle
+        unknown = reports.select("product_id").distinct().join(
+            known_products(self.products), "product_id", "left_anti").persist()
+        unknown.count()
         rejected = reports.join(unknown.withColumn("unknown", F.lit(True)), "product_id", "left").where(
             "unknown or demand is null")
         reason = F.when(F.col("unknown"), "unknown_product").otherwise("null_demand")
         rejected.withColumn("reason", reason).drop("unknown").write.parquet(
             f"{self.root}/quarantine/batch_id={batch_id}/attempt={time.time_ns()}")
+        unknown.unpersist()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Bring all tables up to date with one batch of raw reports."""
         reports = batch.withColumn("product_id", normalized_id("product_id")).persist()
         self._set_aside(reports, batch_id)
-        newest = latest_by_key(reports.where("demand is not null").groupBy(*REPORT_KEY)).join(
+        # few reports are corrections, so reducing them before the shuffle would only make its rows longer
+        usable = reports.where("demand is not null").repartition("product_id", "date")
+        newest = latest_by_key(usable.groupBy(*REPORT_KEY)).join(
             known_products(self.products), "product_id", "left_semi")
         self._append(newest.select(*REPORT_KEY, "recorded_at", "demand", F.trunc("date", "month").alias("month")),
                      "changes", batch_id, "month")
