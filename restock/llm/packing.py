@@ -10,6 +10,7 @@ each block's first word, so any block decodes alone with array operations.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from array import array
@@ -50,14 +51,17 @@ def encode(ids: np.ndarray, blocks: np.ndarray | None = None) -> tuple[np.ndarra
     room = np.repeat(np.append(blocks[1:], n), np.diff(np.append(blocks, n))) - np.arange(n)
     # the densest layout that fits at each position; only where one fits can a denser one fit
     choice = np.zeros(n, np.uint8)
+    largest = int(ids.max())
+    narrow = ids.astype(np.min_scalar_type(largest))
     fitting = np.arange(n)
     for selector in range(len(LAYOUTS), 0, -1):
         count, bits = LAYOUTS[selector - 1]
         fitting = fitting[room[fitting] >= count]
         if not len(fitting):
             break
-        seen = np.concatenate([np.zeros(1, np.int32), np.cumsum(ids >> np.uint64(bits) == 0, dtype=np.int32)])
-        fitting = fitting[seen[fitting + count] - seen[fitting] == count]
+        if largest >> bits:
+            wide = np.concatenate([np.zeros(1, np.int32), np.cumsum(narrow >> narrow.dtype.type(bits) != 0, dtype=np.int32)])
+            fitting = fitting[wide[fitting + count] == wide[fitting]]
         choice[fitting] = selector
     step = np.array([1, *(count for count, _ in LAYOUTS)])[choice].tolist()
     at, starts = 0, []
@@ -76,8 +80,10 @@ def encode(ids: np.ndarray, blocks: np.ndarray | None = None) -> tuple[np.ndarra
             words[place[own] + 1] = ids[starts[own]]
             continue
         count, bits = LAYOUTS[selector - 1]
+        first, packed = starts[own], words[place[own]]
         for k in range(count):
-            words[place[own]] |= ids[starts[own] + k] << np.uint64(k * bits)
+            packed |= ids[first + k] << np.uint64(k * bits)
+        words[place[own]] = packed
     return words, np.append(place, len(words))[np.searchsorted(starts, blocks)]
 
 
@@ -120,43 +126,58 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = self._latin_letters()
+        self.latin = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _latin_letters(self) -> dict[int, str]:
+        """What the tokenizer's model gets for each Latin letter, for letters that stay one piece."""
+        normalizer, splitter, letters = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(ord("a"), 0x250))):
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                letters[ord(letter)] = pieces[0][0]
+        return letters
+
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _unknown(self, words: set[bytes]) -> list[bytes]:
-        """Words that have to be coded; older ones are remembered again."""
-        new = []
-        for word in words.difference(self.known):
-            if (ids := self.older.get(word)) is None:
-                new.append(word)
-            else:
-                self.known[word] = ids
-        return new
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Code new words.
-
-        Lower-case ASCII letters reach the tokenizer's model as they stand, so
-        such words skip its normalizer and splitter.  Punctuation that ends a
-        word is coded apart from its letters.
+    def _recall(self, word: bytes) -> bytes | None:
+        """The remembered ids of a word; those of an older one are remembered again."""
+        if (ids := self.known.get(word)) is None and (ids := self.older.get(word)) is not None:
+            self.known[word] = ids
+        return ids
+
+    def _ids(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word; new ones are coded.
+
+        The tokenizer's normalizer and splitter change each Latin letter on its
+        own, and lower-case ASCII letters not at all, so words of such letters
+        go to its model directly.  Punctuation that ends them is coded apart and
+        not remembered with them, so that far fewer words fill the memory.
         """
-        tokenize, others = self.tokenizer.model.tokenize, []
-        for word in words:
+        found, others, tokenize = dict(zip(words, map(self.known.get, words))), [], self.tokenizer.model.tokenize
+        for word in [word for word, ids in found.items() if ids is None]:
             stem = word.rstrip(_PUNCTUATION)
-            if not (stem.isalpha() and stem.islower()):
+            letters = stem.decode()
+            if not self.latin(letters):
                 others.append(word)
                 continue
-            ids = self.known.get(stem) or array("I", [t.id for t in tokenize(stem.decode())]).tobytes()
+            if (ids := self._recall(stem)) is None:
+                if not stem.isascii():
+                    letters = letters.translate(self.letters)
+                ids = self.known[stem] = array("I", [t.id for t in tokenize(letters)]).tobytes()
             if tail := word[len(stem):]:
-                if tail not in self.known:
+                if self._recall(tail) is None:
                     self._code([tail])
                 ids += self.known[tail]
-            self.known[word] = ids
-        for low in range(0, len(others), 200):
-            self._code(others[low:low + 200])
+            found[word] = ids
+        new = [word for word in others if self._recall(word) is None]
+        for low in range(0, len(new), 200):
+            self._code(new[low:low + 200])
+        found.update((word, self.known[word]) for word in others)
+        return found
 
     def _code(self, words: list[bytes]) -> None:
         """Code many words as one text, and tell their ids apart by where each token starts."""
@@ -174,9 +195,10 @@ class WordTokenizer:
             split.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = self.known, {}
-        self._learn(self._unknown(set().union(*split)))
+        # a text's words are looked up among those of these texts, which lie close together in memory
+        ids = self._ids(set().union(*split))
         for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            yield np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}

@@ -39,6 +39,14 @@ def test_words_code_like_whole_texts(text, tokenizer):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_latin_letters_are_remembered_without_their_punctuation(tokenizer):
+    words = packing.WordTokenizer(tokenizer_path())
+    text = "Straße straße, STRASSE? señor señor... Señor! plain plain; İx ﬁn"
+    assert next(words([text])).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"straße".encode(), "señor".encode(), b"plain"} <= words.known.keys()
+    assert not {"straße,".encode(), "señor...".encode(), b"plain;"} & words.known.keys()
+
+
 def test_files_hold_the_tokens_in_order(documents, tokenizer):
     rows = [(i * 3 % 101, f"Text number {i}, with SOME words. " * (i % 5)) for i in range(101)]
     rows += [(500, None), (501, "<|endoftext|> x"), (502, "long text " * 80_000), (None, "no id"), (7, "again")]
