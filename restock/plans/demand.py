@@ -14,12 +14,12 @@ from restock.session import Workspace
 def feature_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-product daily lags, trailing statistics and calendar parts; writes ``features``."""
     inp = Inputs(spark, base_dir)
-    return Workspace(spark, out_dir, "features").write(f.feature_table(inp.daily), "features")
+    return Workspace(spark, out_dir, "features").write(f.feature_table(inp.daily_once), "features")
 
 
 def normalized_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag and rolling features over each row's 28-day mean."""
-    return f.normalized_features(f.feature_table(Inputs(spark, base_dir).daily))
+    return f.normalized_features(f.feature_table(Inputs(spark, base_dir).daily_once))
 
 
 def feature_histograms(spark: SparkSession, base_dir: str) -> DataFrame:

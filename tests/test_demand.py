@@ -97,3 +97,14 @@ def test_each_task_sketches_its_own_products(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()      # the last step comes first
     assert "approx_count_distinct" not in plan[plan.index("REPARTITION_BY_NUM"):]
     assert sorted(map(tuple, found.collect())) == [("P0", 7, 70), ("P1", 7, 70)]
+
+
+@pytest.mark.parametrize("job", [demand.normalized_features, demand.feature_build])
+def test_features_follow_from_the_daily_sums(spark, tmp_path, job, monkeypatch):
+    spark.sql("""select 'P1' product_id, explode(sequence(date'2025-01-01', date'2025-02-28', interval 2 day)) date,
+                 1L location_id, timestamp'2025-04-01' recorded_at, 3L demand""").write.parquet(f"{tmp_path}/demand_history.parquet")
+    spark.sql("select 'P1' product_id").write.parquet(f"{tmp_path}/products.parquet")
+    read, features = [], f.feature_table
+    monkeypatch.setattr(f, "feature_table", lambda daily: read.extend(daily.inputFiles()) or features(daily))
+    assert job(spark, str(tmp_path)).count() == 59 - 28
+    assert {os.path.basename(os.path.dirname(path)) for path in read} == {"daily_sums"}
