@@ -7,7 +7,8 @@ product, location and day replaces the earlier one.  Every batch
 * appends its newest report per product, day and location to a change log,
 * and writes new totals for the days (and weeks) that it touches, from the
   log's months that hold them, so a correction replaces what the old report
-  had added.  Other days are not read or written.
+  had added.  Other days are not read or written.  Where these months have no
+  earlier reports, as in a first load, only the batch itself is added up.
 
 The log is the only state.  It lies in the shared folder and not in the
 memory of executors, and no watermark drops late reports.  Readers take the
@@ -18,7 +19,6 @@ the same rows under the same batch id, which changes no result.
 from __future__ import annotations
 
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,30 +76,32 @@ class DemandStream:
         """Bring all tables up to date with one batch of raw reports."""
         reports = batch.withColumn("product_id", normalized_id("product_id")).persist()
         self._set_aside(reports, batch_id)
-        # few reports are corrections, so reducing them before the shuffle would only make its rows longer
-        usable = reports.where("demand is not null").repartition("product_id", "date")
-        newest = latest_by_key(usable.groupBy(*REPORT_KEY)).join(
-            known_products(self.products), "product_id", "left_semi")
+        # few reports are corrections, so reducing them before the shuffle would only make its rows longer;
+        # dealt by week, they need no other shuffle to be added up by day and week
+        usable = reports.where("demand is not null").withColumn("week", week_start("date")).repartition("product_id", "week")
+        newest = latest_by_key(usable.groupBy("week", *REPORT_KEY)).join(
+            known_products(self.products), "product_id", "left_semi").persist()
         self._append(newest.select(*REPORT_KEY, "recorded_at", "demand", F.trunc("date", "month").alias("month")),
                      "changes", batch_id, "month")
         reports.unpersist()
 
-        log = self._read("changes")
-        own = log.where(F.col("batch_id") == batch_id)
-        months = [row.month for row in own.select("month").distinct().collect()]
-        days = own.select("product_id", "date").distinct()
-        current = latest_by_key(log.where(F.col("month").isin(months)).join(
-            days, ["product_id", "date"], "left_semi").groupBy(*REPORT_KEY))
-        self._append(current.groupBy("product_id", "date").agg(F.sum("demand").alias("demand")), "daily", batch_id)
-        self._append(own.groupBy("product_id").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")),
+        in_touched_weeks = (F.trunc(day, "month") for day in ("date", "week", F.date_add("week", 6)))
+        months = {month for row in newest.select(*in_touched_weeks).distinct().collect() for month in row}
+        log = self._read("changes").where(F.col("month").isin(months))
+        total = F.sum("demand").alias("demand")
+        if log.where(F.col("batch_id") != batch_id).isEmpty():
+            self._append(newest.groupBy("product_id", "week", "date").agg(total).drop("week"), "daily", batch_id)
+            self._append(newest.groupBy("product_id", "week").agg(total), "weekly", batch_id)
+        else:
+            days, weeks = (newest.select("product_id", part).distinct() for part in ("date", "week"))
+            current = latest_by_key(log.join(days, ["product_id", "date"], "left_semi").groupBy(*REPORT_KEY))
+            self._append(current.groupBy("product_id", "date").agg(total), "daily", batch_id)
+            self._append(self._newest("daily", "product_id", "date").where(F.trunc("date", "month").isin(months)).groupBy(
+                "product_id", week_start("date").alias("week")).agg(total).join(
+                weeks, ["product_id", "week"], "left_semi"), "weekly", batch_id)
+        self._append(newest.groupBy("product_id").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")),
                      "spans", batch_id)
-
-        weeks = days.select("product_id", week_start("date").alias("week")).distinct()
-        in_weeks = reduce(lambda a, b: a | b, (F.trunc(day, "month").isin(months) for day in (
-            week_start("date"), F.date_add(week_start("date"), 6))))
-        self._append(self._newest("daily", "product_id", "date").where(in_weeks).groupBy(
-            "product_id", week_start("date").alias("week")).agg(F.sum("demand").alias("demand")).join(
-            weeks, ["product_id", "week"], "left_semi"), "weekly", batch_id)
+        newest.unpersist()
         if self.forecasts is not None:
             self._append(self._monitor(), "monitor", batch_id)
 

@@ -106,3 +106,23 @@ def test_a_batch_writes_only_the_days_it_touches(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "daily")).where("batch_id = 1").collect()
     assert [(str(r.date), r.demand) for r in written] == [("2025-01-31", 9)]
     assert {str(r.week): r.demand for r in stream.weekly().collect() if r.demand} == {"2025-01-27": 10, "2025-03-03": 4}
+
+
+def test_a_first_load_shuffles_its_reports_once(spark, tmp_path, monkeypatch):
+    stream = DemandStream(spark, str(tmp_path), spark.createDataFrame([("P1",), ("P2",)], "product_id string"))
+    plans, append = {}, stream._append
+
+    def note_plan(rows, table, batch_id, *partition_by):
+        plans[table, batch_id] = rows._jdf.queryExecution().optimizedPlan().toString()
+        append(rows, table, batch_id, *partition_by)
+
+    monkeypatch.setattr(stream, "_append", note_plan)
+    # Friday and Saturday of one week, in two months
+    for number, day in enumerate(("2025-01-31", "2025-02-01")):
+        stream.update(spark.sql(f"""select date('{day}') date, 'P' || (1 + id % 2) product_id, id location_id, id demand,
+                                    timestamp('{day}') recorded_at from range(6)"""), number)
+    for table in ("daily", "weekly"):
+        assert "parquet" not in plans[table, 0]           # added up from the batch, not from the log
+    assert "parquet" in plans["weekly", 1]
+    assert {(r.product_id, str(r.week), r.demand) for r in stream.weekly().collect()} == {
+        ("P1", "2025-01-27", 12), ("P2", "2025-01-27", 18)}
