@@ -12,14 +12,14 @@ from __future__ import annotations
 import os
 import re
 import string
-import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +32,10 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 BLOCK = 65_536
 #: Ids per reading task.
 TASK_TOKENS = 16_000_000
+#: Texts whose words are looked up together: many of their words are the same.
+CODED_TEXTS = 512
 #: New words after which a worker forgets those that it has not met since the last time.
 CACHED_WORDS = 100_000
-_PUNCTUATION = string.punctuation.encode()
 
 
 def encode(ids: np.ndarray, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +114,10 @@ def decode(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+def _as_bytes(words: pa.Array) -> list[bytes]:
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()      # much faster than to_pylist
+
+
 class WordTokenizer:
     """Token ids of texts, remembering the ids of words seen before.
 
@@ -149,56 +154,68 @@ class WordTokenizer:
             self.known[word] = ids
         return ids
 
-    def _ids(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word; new ones are coded.
+    def _ids(self, words: pa.Array) -> list[bytes]:
+        """The ids of each of these different words; new ones are coded.
 
         The tokenizer's normalizer and splitter change each Latin letter on its
         own, and lower-case ASCII letters not at all, so words of such letters
         go to its model directly.  Punctuation that ends them is coded apart and
         not remembered with them, so that far fewer words fill the memory.
         """
-        found, others, tokenize = dict(zip(words, map(self.known.get, words))), [], self.tokenizer.model.tokenize
-        for word in [word for word, ids in found.items() if ids is None]:
-            stem = word.rstrip(_PUNCTUATION)
+        stems, tokenize = pc.utf8_rtrim(words, characters=string.punctuation).dictionary_encode(), self.tokenizer.model.tokenize
+        different = _as_bytes(stems.dictionary)
+        of_stem = [*map(self.known.get, different)]
+        for at in [at for at, ids in enumerate(of_stem) if ids is None]:
+            stem = different[at]
             letters = stem.decode()
-            if not self.latin(letters):
-                others.append(word)
-                continue
-            if (ids := self._recall(stem)) is None:
+            if self.latin(letters) and (ids := self._recall(stem)) is None:
                 if not stem.isascii():
                     letters = letters.translate(self.letters)
                 ids = self.known[stem] = array("I", [t.id for t in tokenize(letters)]).tobytes()
-            if tail := word[len(stem):]:
-                if self._recall(tail) is None:
-                    self._code([tail])
-                ids += self.known[tail]
-            found[word] = ids
-        new = [word for word in others if self._recall(word) is None]
+            elif not self.latin(letters):
+                ids = None
+            of_stem[at] = ids
+        of_word = stems.indices.to_numpy()
+        found = [*map(of_stem.__getitem__, of_word.tolist())]
+        lengths = np.fromiter(map(len, different), np.int64, len(different))
+        longer = pc.binary_length(words).to_numpy() > lengths[of_word]
+        unfinished = np.flatnonzero(longer | np.array([ids is None for ids in of_stem], bool)[of_word])
+        rest = [word if found[at] is None else word[length:] for at, word, length in zip(
+            unfinished.tolist(), _as_bytes(words.take(pa.array(unfinished))), lengths[of_word[unfinished]].tolist())]
+        new = [word for word in set(rest) if self._recall(word + b" ") is None]
         for low in range(0, len(new), 200):
             self._code(new[low:low + 200])
-        found.update((word, self.known[word]) for word in others)
+        for at, word in zip(unfinished.tolist(), rest):
+            found[at] = (found[at] or b"") + self.known[word + b" "]
         return found
 
     def _code(self, words: list[bytes]) -> None:
-        """Code many words as one text, and tell their ids apart by where each token starts."""
+        """Code many words as one text, and tell their ids apart by where each token starts.
+
+        They are remembered with a space, which tells them from words of Latin letters.
+        """
         text = [w.decode() for w in words]
         coded = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
         ends = np.cumsum([len(w) + 1 for w in text])
         cuts = np.searchsorted([start for start, _ in coded.offsets], ends).tolist()
         ids = np.array(coded.ids, np.uint32).tobytes()
-        self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
+        self.known.update((w + b" ", ids[4 * a:4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = []
-        for text in texts:
-            data = text.encode("utf-8", "replace")
-            split.append((data if b"<|" in data else data.lower()).split())
+        data = [text.encode("utf-8", "replace") for text in texts]
+        split = pc.ascii_split_whitespace(pa.array([d if b"<|" in d else d.lower() for d in data], pa.large_string()))
+        words = split.flatten().dictionary_encode()
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = self.known, {}
-        # a text's words are looked up among those of these texts, which lie close together in memory
-        ids = self._ids(set().union(*split))
-        for words in split:
-            yield np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
+        ids = self._ids(words.dictionary)
+        # the ids of each different word stand once in ``flat``; every word of a text copies its own from there
+        flat, lengths = np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, of_words, cuts = lengths.cumsum() - lengths, words.indices.to_numpy(), split.offsets.to_pylist()
+        for first, end in zip(cuts, cuts[1:]):
+            of_word = of_words[first:end]
+            n = lengths[of_word]
+            ends = n.cumsum()
+            yield flat[np.repeat(starts[of_word] - ends + n, n) + np.arange(n.sum())]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -229,13 +246,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
+                if low % CODED_TEXTS == 0:
+                    texts = [t or "" for t in batch.column(1).slice(low, CODED_TEXTS).to_pylist()]
+                    if stream is None:
+                        if not np.array_equal(next(ids_of(texts[:1])), ids_of.whole(texts[0])):
+                            raise ValueError("this tokenizer does not code words independently")
+                        path, stream = files.create(folder, ".s8b")
+                    coded = ids_of(texts)
                 rows = []
-                if stream is None and texts and not np.array_equal(next(ids_of(texts[:1])), ids_of.whole(texts[0])):
-                    raise ValueError("this tokenizer does not code words independently")
-                if stream is None and texts:
-                    path, stream = files.create(folder, ".s8b")
-                ids = [np.append(i, np.uint32(end_id)) for i in ids_of(texts)]
+                ids = [np.append(i, np.uint32(end_id)) for i in islice(coded, part.num_rows)]
                 ends = np.cumsum([len(i) for i in ids]).tolist()
                 blocks = [list(range(a, b, BLOCK)) for a, b in zip([0, *ends], ends)]
                 packed, first = encode(np.concatenate(ids), np.concatenate(blocks))
@@ -320,14 +339,7 @@ def token_file_digests(docs: DataFrame, tokenizer: str, end_id: int = 2) -> Data
     ws = Workspace(docs.sparkSession, name="tokens")
     directory = ws.write(write_tokens(docs, ws.table_path("files"), tokenizer, end_id), "directory")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(3).to_pylist()
-            yield pa.record_batch([*batch.columns[:3], pa.array([len(i) // 4 for i in ids], pa.int64()),
-                                   pa.array([zlib.crc32(i) for i in ids], pa.int64())],
-                                  ["shard", "place", "doc_id", "n_tokens", "ids_crc32"])
-
-    read = read_tokens(directory).mapInArrow(
-        digest, "shard int, place long, doc_id long, n_tokens long, ids_crc32 long")
+    read = read_tokens(directory).select(
+        "shard", "place", "doc_id", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     return read.join(token_starts(directory), ["shard", "place"]).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
